@@ -263,3 +263,28 @@ def run_repeat_applicants(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_eligibility_audit(spark: SparkSession, folder: str) -> DataFrame:
     return eligibility.eligibility_audit(_tables(spark, folder))
+
+
+def run_load_admissions_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each typed table and return the row and column count of each."""
+    from admitflow.sources.tables import TABLE_NAMES, table_row_counts, write_typed_tables
+
+    typed_folder = f"{output_root(spark, folder)}/typed"
+    write_typed_tables(_tables(spark, folder), typed_folder)
+    written = AdmissionsTables(**{n: spark.read.parquet(f"{typed_folder}/{n}") for n in TABLE_NAMES})
+    return table_row_counts(written)
+
+
+def run_validate_admissions_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from admitflow.sources.validation import validate_admissions_tables
+
+    return validate_admissions_tables(_tables(spark, folder), f"{output_root(spark, folder)}/quarantine")
+
+
+def run_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from admitflow.plans.backfill import BACKFILL_COLUMNS, report_backfill
+
+    return report_backfill(
+        _tables(spark, folder), DEFAULT_BACKFILL_START, DEFAULT_BACKFILL_END,
+        f"{output_root(spark, folder)}/report_backfill", columns=BACKFILL_COLUMNS,
+    )

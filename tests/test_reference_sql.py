@@ -6,13 +6,14 @@ import pytest
 
 from admitflow.operators import funnel_sql
 from admitflow.plans import jobs, report_sql
+from admitflow.sources import tables_sql
 from tests.compare import assert_same, duckdb_for
 from tests.conftest import data_root
 
 
 def _pairs():
     out = []
-    for module in (funnel_sql, report_sql):
+    for module in (funnel_sql, report_sql, tables_sql):
         for attr in dir(module):
             if attr.endswith("_SQL"):
                 name = attr[: -len("_SQL")].lower()
