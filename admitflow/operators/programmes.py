@@ -14,7 +14,9 @@ from admitflow.functions import lights
 from admitflow.functions.rounding import pct
 
 
-def keyword_matches(named: DataFrame, programmes: DataFrame, config: ReportConfig, name_col: str = "cohort_name") -> DataFrame:
+def keyword_matches(
+    named: DataFrame, programmes: DataFrame, config: ReportConfig, name_col: str = "cohort_name", how: str = "inner"
+) -> DataFrame:
     """Rows of ``named`` paired with each programme whose keyword occurs in ``name_col``.
 
     The programmes table is a settings table; it is broadcast for a
@@ -22,26 +24,31 @@ def keyword_matches(named: DataFrame, programmes: DataFrame, config: ReportConfi
     ``config.keyword_broadcast_max_rows`` (checked here). A larger table is
     matched exactly by an equi-join between the keywords and every substring
     of the name whose length equals some keyword's length, which needs no
-    broadcast and no nested-loop join.
+    broadcast of the programmes and no nested-loop join. With ``how="left"``
+    names without a match keep one row with NULL programme columns.
     """
     kw = programmes.select("programme", "keyword", "priority", "stall_offset", "target", "capacity").filter(
         F.col("keyword").isNotNull() & (F.length("keyword") > 0)
     )
     limit = config.keyword_broadcast_max_rows
-    small = kw.limit(limit + 1).count() <= limit
-    if small:
-        return named.join(F.broadcast(kw), F.col(name_col).contains(F.col("keyword")))
+    if kw.limit(limit + 1).count() <= limit:
+        return named.join(F.broadcast(kw), F.col(name_col).contains(F.col("keyword")), how)
+    # Distinct keyword lengths are bounded by the longest keyword.
     lengths = kw.select(F.length("keyword").alias("__len")).distinct()
     pieces = (
         named.withColumn("__n", F.length(name_col))
-        .join(F.broadcast(lengths), F.col("__len") <= F.col("__n"))
-        .withColumn("__start", F.explode(F.sequence(F.lit(1), F.col("__n") - F.col("__len") + 1)))
+        .join(F.broadcast(lengths), F.col("__len") <= F.col("__n"), "left")
+        .withColumn(
+            "__start",
+            F.explode_outer(F.when(F.col("__len").isNotNull(), F.sequence(F.lit(1), F.col("__n") - F.col("__len") + 1))),
+        )
         .withColumn("__piece", F.substring(F.col(name_col), F.col("__start"), F.col("__len")))
         .drop("__n", "__len", "__start")
     )
-    return pieces.join(kw, F.col("__piece") == F.col("keyword")).drop("__piece").dropDuplicates(
-        [*named.columns, "programme"]
-    )
+    matched = pieces.join(kw, F.col("__piece") == F.col("keyword"), how).drop("__piece")
+    if how == "inner":
+        return matched.dropDuplicates([*named.columns, "programme"])
+    return matched
 
 
 def programme_tags(reportable: DataFrame, programmes: DataFrame, config: ReportConfig | None = None) -> DataFrame:

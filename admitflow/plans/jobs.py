@@ -114,8 +114,8 @@ def run_latest_form_submission(spark: SparkSession, folder: str) -> DataFrame:
 def _stalled(spark: SparkSession, folder: str, rule: str) -> DataFrame:
     t = _tables(spark, folder)
     clock = _clock()
-    reportable, _, _, totals = report_plans.report_measures(t, clock, {"stalled": rule})
-    return reportable.select("cohort_id").join(totals.select("cohort_id", "stalled"), "cohort_id", "left").select(
+    context, totals = report_plans.report_measures(t, clock, {"stalled": rule})
+    return context.select("cohort_id").join(totals.select("cohort_id", "stalled"), "cohort_id", "left").select(
         "cohort_id", F.coalesce("stalled", F.lit(0)).cast("bigint").alias("stalled")
     )
 
@@ -151,8 +151,8 @@ def run_lifetime_completed(spark: SparkSession, folder: str) -> DataFrame:
 def run_previous_cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     clock = _clock()
-    _, _, previous, totals = report_plans.report_measures(t, clock)
-    return lineage.previous_cohort_comparison(previous, totals)
+    context, totals = report_plans.report_measures(t, clock)
+    return lineage.previous_cohort_comparison(context.select("cohort_id", "previous_id"), totals)
 
 
 def run_cohort_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,8 +248,8 @@ def run_funnel_daily_history(spark: SparkSession, folder: str) -> DataFrame:
 def run_programme_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     clock = _clock()
-    report = report_plans.daily_cohort_report(t, clock)
-    tags = report_plans.programme_tags_for(t, clock)
+    report, context = report_plans.daily_report_with_context(t, clock)
+    tags = context.select("cohort_id", F.explode("programmes").alias("programme"))
     return programmes.programme_summary(report, tags, t.programmes)
 
 

@@ -9,9 +9,8 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from admitflow.functions.clock import ReportClock, date_lit
 from admitflow.functions.ordering import consecutive_index
 from admitflow.functions.text import integer_text, number_text, text_or_missing
-from admitflow.operators.cohorts import reportable_cohorts
-from admitflow.operators.programmes import idle_programmes, programme_tags
-from admitflow.plans.report import daily_cohort_report, write_partition
+from admitflow.operators.programmes import idle_programmes
+from admitflow.plans.report import daily_report_with_context, write_partition
 from admitflow.sources.tables import AdmissionsTables
 
 MESSAGE_SCHEMA = StructType(
@@ -86,11 +85,18 @@ def report_messages(report: DataFrame, idle: DataFrame, clock: ReportClock, clos
     )
 
 
-def daily_report_messages(tables: AdmissionsTables, clock: ReportClock, closing_text: str | None = None, report: DataFrame | None = None) -> DataFrame:
-    if report is None:
-        report = daily_cohort_report(tables, clock)
-    reportable = reportable_cohorts(tables, clock)
-    idle = idle_programmes(programme_tags(reportable, tables.programmes, clock.config), tables.programmes)
+def daily_report_messages(
+    tables: AdmissionsTables,
+    clock: ReportClock,
+    closing_text: str | None = None,
+    report: DataFrame | None = None,
+    context: DataFrame | None = None,
+) -> DataFrame:
+    """Messages of one day; ``report`` and ``context`` are computed when not given."""
+    if report is None or context is None:
+        report, context = daily_report_with_context(tables, clock)
+    tags = context.select("cohort_id", F.explode("programmes").alias("programme"))
+    idle = idle_programmes(tags, tables.programmes)
     return report_messages(report, idle, clock, closing_text)
 
 
@@ -113,10 +119,10 @@ def publish_report_outbox(
     the report as written, so the two tables agree.
     """
     spark = tables.cohorts.sparkSession
-    report = daily_cohort_report(tables, clock)
+    report, context = daily_report_with_context(tables, clock)
     write_partition(report, report_path)
     written = spark.read.parquet(report_path).filter(F.col("report_date") == date_lit(clock.report_date))
-    messages = daily_report_messages(tables, clock, closing_text, report=written)
+    messages = daily_report_messages(tables, clock, closing_text, report=written, context=context)
     write_partition(messages, outbox_path)
     return read_partition(spark, outbox_path, MESSAGE_SCHEMA, clock.report_date.isoformat()).orderBy("seq")
 

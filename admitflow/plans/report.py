@@ -23,10 +23,12 @@ from admitflow.operators.funnel import (
     lifetime_conditions,
     started_conditions,
 )
-from admitflow.operators.lineage import previous_cohort, previous_cohort_comparison
-from admitflow.operators.programmes import programme_goals, programme_tags, with_lights
-from admitflow.operators.stall import AS_WRITTEN, stall_condition, stall_threshold, with_latest_form
-from admitflow.operators.steps import application_progress
+from admitflow.functions.names import generation_number, is_first_generation, name_key, previous_generation_name
+from admitflow.functions.storage import ensure_checkpoint_dir
+from admitflow.operators.lineage import name_lookup, previous_cohort_comparison
+from admitflow.operators.programmes import keyword_matches, programme_tags, with_lights
+from admitflow.operators.stall import AS_WRITTEN, stall_condition, with_latest_form
+from admitflow.operators.steps import application_progress, final_step
 from admitflow.sources.tables import AdmissionsTables
 
 REPORT_COLUMNS = (
@@ -59,43 +61,78 @@ class FunnelInputs:
         return cls(eligible, facts)
 
     def checkpointed(self) -> "FunnelInputs":
-        from admitflow.functions.storage import ensure_checkpoint_dir
-
         ensure_checkpoint_dir(self.facts.sparkSession)
         return FunnelInputs(self.eligible.checkpoint(), self.facts.checkpoint())
 
 
+def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows (checked)."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def cohort_context(tables: AdmissionsTables, clock: ReportClock, eligible: DataFrame) -> DataFrame:
+    """One row per reportable cohort with everything the report knows about it besides counts.
+
+    Columns: cohort_id, cohort_name, days_open, days_left, programme, target,
+    capacity, stall_offset, programmes (every matching programme), last_step,
+    stall_step, cohort_number, is_first_cohort, previous_name, previous_id.
+    Built in one chain so the reportable cohorts are computed once, then
+    checkpointed: the table is small and every later step reads it.
+    """
+    config = clock.config
+    reportable = reportable_cohorts(tables, clock, eligible)
+    tagged = keyword_matches(reportable, tables.programmes, config, how="left")
+    goals = tagged.groupBy("cohort_id", "cohort_name", "days_open", "days_left").agg(
+        F.min_by(F.struct("programme", "target", "capacity"), "priority").alias("__best"),
+        F.coalesce(F.max("stall_offset"), F.lit(0)).alias("stall_offset"),
+        F.array_sort(F.collect_set("programme")).alias("programmes"),
+    )
+    lookup = name_lookup(tables.cohorts)
+    staged = goals.join(final_step(tables.cohort_steps), "cohort_id", "left").select(
+        "cohort_id", "cohort_name", "days_open", "days_left",
+        F.col("__best.programme").alias("programme"),
+        F.col("__best.target").alias("target"),
+        F.col("__best.capacity").alias("capacity"),
+        "stall_offset", "programmes", "last_step",
+        (F.col("last_step") - F.col("stall_offset")).cast("int").alias("stall_step"),
+        generation_number(F.col("cohort_name")).alias("cohort_number"),
+        is_first_generation(F.col("cohort_name")).alias("is_first_cohort"),
+        previous_generation_name(F.col("cohort_name")).alias("previous_name"),
+    )
+    context = staged.join(lookup, name_key(staged["previous_name"]) == lookup["__key"], "left").drop("__key")
+    ensure_checkpoint_dir(tables.cohorts.sparkSession)
+    return context.checkpoint()
+
+
 def report_measures(
     tables: AdmissionsTables,
     clock: ReportClock,
     rules: dict[str, str] | None = None,
     inputs: FunnelInputs | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Reportable cohorts, their goals, predecessors and all their counts.
+) -> tuple[DataFrame, DataFrame]:
+    """The reportable cohorts' context and their counts.
 
     ``rules`` maps an output column to a stall rule (default: stalled by the
-    rule as written). Returns (reportable, goals, previous, totals).
+    rule as written). Returns (context, totals); totals also cover the
+    predecessors, for their lifetime figures.
     """
     config = clock.config
     rules = rules or {"stalled": AS_WRITTEN}
     eligible = inputs.eligible if inputs else eligible_applications(tables.applications, tables.applicants, config)
-    reportable = reportable_cohorts(tables, clock, eligible)
-    goals = programme_goals(reportable, tables.programmes, config)
-    thresholds = stall_threshold(goals, tables.cohort_steps)
-    previous = previous_cohort(reportable.select("cohort_id", "cohort_name"), tables.cohorts)
-    scope = reportable.select("cohort_id").unionByName(
-        previous.filter(F.col("previous_id").isNotNull()).select(F.col("previous_id").alias("cohort_id"))
+    context = small_table(cohort_context(tables, clock, eligible))
+    scope = context.select("cohort_id").unionByName(
+        context.filter(F.col("previous_id").isNotNull()).select(F.col("previous_id").alias("cohort_id"))
     ).distinct()
     if inputs is None:
         facts = FunnelInputs.build(tables, config, scope).facts
     else:
         facts = inputs.facts.join(scope, "cohort_id", "left_semi")
-    facts = facts.join(thresholds.select("cohort_id", "stall_step"), "cohort_id", "left")
+    facts = facts.join(context.select("cohort_id", "stall_step"), "cohort_id", "left")
     user_counts = {**completed_conditions(clock), **lifetime_conditions(config)}
     for column, rule in rules.items():
         user_counts[column] = stall_condition(clock, rule)
     totals = cohort_totals(facts, started_conditions(clock), user_counts)
-    return reportable, goals, previous, totals
+    return context, totals
 
 
 def daily_cohort_report(
@@ -105,22 +142,35 @@ def daily_cohort_report(
     inputs: FunnelInputs | None = None,
 ) -> DataFrame:
     """One row per reportable cohort with every measure, goal, light and predecessor figure."""
+    report, _ = daily_report_with_context(tables, clock, stall_rule, inputs)
+    return report
+
+
+def daily_report_with_context(
+    tables: AdmissionsTables,
+    clock: ReportClock,
+    stall_rule: str | None = None,
+    inputs: FunnelInputs | None = None,
+) -> tuple[DataFrame, DataFrame]:
     config = clock.config
     rule = stall_rule or config.stall_rule
-    reportable, goals, previous, totals = report_measures(tables, clock, {"stalled": rule}, inputs)
-    comparison = previous_cohort_comparison(previous, totals)
+    context, totals = report_measures(tables, clock, {"stalled": rule}, inputs)
+    comparison = previous_cohort_comparison(context.select("cohort_id", "previous_id"), totals)
     counts = ["started", "started_prev", "completed", "completed_prev", "cancelled", "stalled"]
     measures = (
-        reportable.join(totals, "cohort_id", "left")
-        .select("cohort_id", "cohort_name", "days_open", "days_left", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+        context.join(totals, "cohort_id", "left")
+        .select(
+            "cohort_id", "cohort_name", "days_open", "days_left", "programme", "target", "capacity",
+            "is_first_cohort", "previous_name", "previous_id",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        )
         .withColumn("started_delta", F.col("started") - F.col("started_prev"))
         .withColumn("completed_delta", F.col("completed") - F.col("completed_prev"))
         .withColumn("conversion_pct", pct(F.col("completed"), F.col("started")))
-        .join(goals.select("cohort_id", "programme", "target", "capacity"), "cohort_id", "left")
-        .join(previous.select("cohort_id", "is_first_cohort", "previous_name", "previous_id"), "cohort_id", "left")
         .join(comparison, "cohort_id", "left")
     )
-    return with_lights(measures, config).withColumn("report_date", date_lit(clock.report_date)).select(*REPORT_COLUMNS)
+    report = with_lights(measures, config).withColumn("report_date", date_lit(clock.report_date)).select(*REPORT_COLUMNS)
+    return report, context
 
 
 def write_partition(df: DataFrame, path: str, partition: str = "report_date") -> None:
