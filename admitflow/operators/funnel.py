@@ -20,7 +20,7 @@ from admitflow.config import ReportConfig
 from admitflow.functions.clock import ReportClock, cutoff_of_date, first_day_before_cutoff, parse_date, ts_lit
 from admitflow.functions.rounding import pct
 from admitflow.operators.eligibility import eligible_applications, is_active, is_cancelled, is_submitted
-from admitflow.operators.steps import application_progress
+from admitflow.operators.steps import with_progress as steps_with_progress
 from admitflow.sources.tables import AdmissionsTables
 
 
@@ -42,14 +42,14 @@ def cohort_totals(facts: DataFrame, application_counts: dict[str, Column], user_
 def application_facts(tables: AdmissionsTables, config: ReportConfig, with_progress: bool = True) -> DataFrame:
     """Counted applications, with their step progress when asked for.
 
-    Progress columns (min_order, max_order, final_at) are NULL for an
-    application with no save to an existing step.
+    Progress columns are those of ``steps.with_progress``; min_order,
+    max_order and final_at are NULL for an application with no save to an
+    existing step.
     """
     eligible = eligible_applications(tables.applications, tables.applicants, config)
     if not with_progress:
         return eligible
-    progress = application_progress(eligible, tables.step_submissions, tables.cohort_steps)
-    return eligible.join(progress, "application_id", "left")
+    return steps_with_progress(eligible, tables.step_submissions, tables.cohort_steps)
 
 
 def started_conditions(clock: ReportClock) -> dict[str, Column]:
@@ -71,7 +71,7 @@ def lifetime_conditions(config: ReportConfig) -> dict[str, Column]:
     return {
         "cancelled": is_cancelled(F.col("status"), config),
         "lifetime_applicants": is_active(F.col("status"), config),
-        "lifetime_completed": is_submitted(F.col("status"), config) & F.col("has_step").isNotNull(),
+        "lifetime_completed": is_submitted(F.col("status"), config) & F.col("has_step"),
     }
 
 

@@ -41,20 +41,21 @@ def reached_steps(step_submissions: DataFrame, cohort_steps: DataFrame) -> DataF
     return collapsed.join(steps, "step_id")
 
 
-def application_progress(eligible: DataFrame, step_submissions: DataFrame, cohort_steps: DataFrame) -> DataFrame:
-    """Per counted application with any save to an existing step.
-
-    Columns: application_id, has_step (always true here; NULL after a left
-    join means no save to an existing step), min_order, max_order (over
-    non-NULL orders of the steps it saved, whichever cohort they belong to),
-    final_at (first save to a step whose order equals the last step of the
-    application's own cohort).
+def with_progress(apps: DataFrame, step_submissions: DataFrame, cohort_steps: DataFrame) -> DataFrame:
+    """``apps`` (one row per application) with its step progress.
+
+    Adds last_step (of the application's own cohort), has_step (some save to
+    an existing step), min_order and max_order (over non-NULL orders of the
+    steps it saved, whichever cohort they belong to) and final_at (first save
+    to a step whose order equals last_step). One left join on application_id
+    followed by a group-by on the same key: the group-by reuses the join's
+    partitioning, so the applications cross one shuffle.
     """
     reached = reached_steps(step_submissions, cohort_steps).select("application_id", "step_order", "first_at")
-    apps = eligible.select("application_id", "cohort_id").join(final_step(cohort_steps), "cohort_id", "left")
-    joined = reached.join(apps, "application_id")
-    return joined.groupBy("application_id").agg(
-        F.lit(True).alias("has_step"),
+    keyed = apps.join(final_step(cohort_steps), "cohort_id", "left")
+    joined = keyed.join(reached, "application_id", "left")
+    return joined.groupBy(*keyed.columns).agg(
+        (F.count("first_at") > 0).alias("has_step"),
         F.min("step_order").alias("min_order"),
         F.max("step_order").alias("max_order"),
         F.min(F.when(F.col("step_order") == F.col("last_step"), F.col("first_at"))).alias("final_at"),

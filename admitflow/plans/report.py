@@ -28,7 +28,7 @@ from admitflow.functions.storage import ensure_checkpoint_dir
 from admitflow.operators.lineage import name_lookup, previous_cohort_comparison
 from admitflow.operators.programmes import keyword_matches, programme_tags, with_lights
 from admitflow.operators.stall import AS_WRITTEN, stall_condition, with_latest_form
-from admitflow.operators.steps import application_progress, final_step
+from admitflow.operators.steps import final_step, with_progress
 from admitflow.sources.tables import AdmissionsTables
 
 REPORT_COLUMNS = (
@@ -56,8 +56,8 @@ class FunnelInputs:
     def build(cls, tables: AdmissionsTables, config: ReportConfig, scope: DataFrame | None = None) -> "FunnelInputs":
         eligible = eligible_applications(tables.applications, tables.applicants, config)
         scoped = eligible if scope is None else eligible.join(scope, "cohort_id", "left_semi")
-        progress = application_progress(scoped, tables.step_submissions, tables.cohort_steps)
-        facts = with_latest_form(scoped.join(progress, "application_id", "left"), tables.form_submissions)
+        progress = with_progress(scoped, tables.step_submissions, tables.cohort_steps)
+        facts = with_latest_form(progress, tables.form_submissions)
         return cls(eligible, facts)
 
     def checkpointed(self) -> "FunnelInputs":
@@ -131,7 +131,9 @@ def report_measures(
     user_counts = {**completed_conditions(clock), **lifetime_conditions(config)}
     for column, rule in rules.items():
         user_counts[column] = stall_condition(clock, rule)
-    totals = cohort_totals(facts, started_conditions(clock), user_counts)
+    # Small (one row per cohort in scope) and read twice by the report: for
+    # each cohort and for its predecessor.
+    totals = cohort_totals(facts, started_conditions(clock), user_counts).checkpoint()
     return context, totals
 
 
