@@ -15,7 +15,12 @@ from admitflow.functions.rounding import pct
 
 
 def keyword_matches(
-    named: DataFrame, programmes: DataFrame, config: ReportConfig, name_col: str = "cohort_name", how: str = "inner"
+    named: DataFrame,
+    programmes: DataFrame,
+    config: ReportConfig,
+    name_col: str = "cohort_name",
+    how: str = "inner",
+    key: str = "cohort_id",
 ) -> DataFrame:
     """Rows of ``named`` paired with each programme whose keyword occurs in ``name_col``.
 
@@ -25,7 +30,8 @@ def keyword_matches(
     matched exactly by an equi-join between the keywords and every substring
     of the name whose length equals some keyword's length, which needs no
     broadcast of the programmes and no nested-loop join. With ``how="left"``
-    names without a match keep one row with NULL programme columns.
+    names without a match keep one row with NULL programme columns; ``key``
+    identifies a row of ``named`` on that path.
     """
     kw = programmes.select("programme", "keyword", "priority", "stall_offset", "target", "capacity").filter(
         F.col("keyword").isNotNull() & (F.length("keyword") > 0)
@@ -36,19 +42,14 @@ def keyword_matches(
     # Distinct keyword lengths are bounded by the longest keyword.
     lengths = kw.select(F.length("keyword").alias("__len")).distinct()
     pieces = (
-        named.withColumn("__n", F.length(name_col))
-        .join(F.broadcast(lengths), F.col("__len") <= F.col("__n"), "left")
-        .withColumn(
-            "__start",
-            F.explode_outer(F.when(F.col("__len").isNotNull(), F.sequence(F.lit(1), F.col("__n") - F.col("__len") + 1))),
-        )
-        .withColumn("__piece", F.substring(F.col(name_col), F.col("__start"), F.col("__len")))
-        .drop("__n", "__len", "__start")
+        named.select(key, name_col)
+        .withColumn("__n", F.length(name_col))
+        .join(F.broadcast(lengths), F.col("__len") <= F.col("__n"))
+        .withColumn("__start", F.explode(F.sequence(F.lit(1), F.col("__n") - F.col("__len") + 1)))
+        .select(key, F.substring(F.col(name_col), F.col("__start"), F.col("__len")).alias("__piece"))
     )
-    matched = pieces.join(kw, F.col("__piece") == F.col("keyword"), how).drop("__piece")
-    if how == "inner":
-        return matched.dropDuplicates([*named.columns, "programme"])
-    return matched
+    pairs = pieces.join(kw, F.col("__piece") == F.col("keyword")).drop("__piece").dropDuplicates([key, "programme"])
+    return named.join(pairs, key, how)
 
 
 def programme_tags(reportable: DataFrame, programmes: DataFrame, config: ReportConfig | None = None) -> DataFrame:
