@@ -1,26 +1,41 @@
-"""Daily reports for a range of dates, resumable after a stop.
-
-Report-time-independent inputs (counted applications with their step
-progress and latest form) are computed once and checkpointed; each date then
-runs only its own small aggregation over them. A date counts as done when its
-row is in the ledger, which is appended only after the date's partition
-committed, so a rerun skips finished dates and redoes at most the one that
-was interrupted (whose partition it replaces, never duplicates).
+"""Daily reports for a range of dates in one pass, resumable after a stop.
+
+Instead of one report per date, every fact is given the first report date on
+which it counts: an application the first date whose cutoff follows its
+creation, a user's completion the first date after their first save to the
+last step, a stalled user the first date their latest form is old enough.
+Counting those arrivals per (cohort, date) and summing them cumulatively over
+each cohort's open dates gives every date's figures at once. The date axis is
+generated per cohort from its own window, so no fact is paired with every
+date and nothing is cross-joined.
+
+Completed dates are recorded in a ledger after their partitions commit, so a
+rerun skips them; the pending dates of one run commit together.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.config import ReportConfig
-from admitflow.functions.clock import ReportClock, parse_date
-from admitflow.plans.report import REPORT_COLUMNS, FunnelInputs, daily_cohort_report, write_partition
+from admitflow.functions.clock import first_day_before_cutoff, parse_date
+from admitflow.functions.names import is_test_name, name_key
+from admitflow.functions.rounding import pct
+from admitflow.operators.cohorts import funded_cohorts
+from admitflow.operators.eligibility import is_cancelled, is_submitted
+from admitflow.operators.programmes import keyword_matches
+from admitflow.operators.steps import final_step
+from admitflow.plans.report import FunnelInputs, write_partition
 from admitflow.sources.tables import AdmissionsTables
 
 BACKFILL_COLUMNS = ("report_date", "cohort_id", "cohort_name", "started", "completed", "cancelled", "stalled", "conversion_pct")
+_SCHEMA = (
+    "report_date date, cohort_id bigint, cohort_name string, started bigint, completed bigint, "
+    "cancelled bigint, stalled bigint, conversion_pct double"
+)
 
 
 def date_range(start: date, end: date) -> list[date]:
@@ -35,6 +50,133 @@ def _done_dates(spark, ledger_path: str) -> set[date]:
     return {r["report_date"] for r in rows}
 
 
+def _open_axis(cohorts: DataFrame, applications: DataFrame, start: date, end: date, run_time: time, config: ReportConfig) -> DataFrame:
+    """(cohort_id, cohort_name, report_date) for every date in [start, end] on which the cohort is open.
+
+    With the report at ``run_time`` on date d: the window has opened when
+    date(apply_start) < d, or <= d when run_time is after midnight; it has not
+    closed while d <= date(apply_end) - k, where k is 1 when run_time plus the
+    UTC offset passes midnight; service has not started while
+    d < date(service_start). Duplicate names keep their lowest id per date.
+    """
+    opened_shift = 0 if run_time > time(0) else 1
+    local_shift = (datetime.combine(date(2000, 1, 1), run_time) + timedelta(hours=config.utc_offset_hours)).date() - date(2000, 1, 1)
+    lo = F.greatest(F.date_add(F.to_date("apply_start"), opened_shift), F.lit(start.isoformat()).cast("date"))
+    hi = F.least(
+        F.date_sub(F.to_date("apply_end"), local_shift.days),
+        F.date_sub(F.to_date("service_start"), 1),
+        F.lit(end.isoformat()).cast("date"),
+    )
+    # ``least`` skips NULLs, so a missing date must be excluded explicitly.
+    dated = F.col("apply_start").isNotNull() & F.col("apply_end").isNotNull() & F.col("service_start").isNotNull()
+    windows = (
+        cohorts.filter(dated & ~is_test_name(F.col("cohort_name"), config.test_name_words))
+        .join(funded_cohorts(applications, config), "cohort_id", "left_semi")
+        .select("cohort_id", "cohort_name", lo.alias("__lo"), hi.alias("__hi"))
+        .filter(F.col("__lo") <= F.col("__hi"))
+    )
+    axis = windows.select("cohort_id", "cohort_name", F.explode(F.sequence("__lo", "__hi")).alias("report_date"))
+    first = axis.groupBy("report_date", name_key(F.col("cohort_name")).alias("__key")).agg(F.min("cohort_id").alias("cohort_id"))
+    return axis.join(first.select("report_date", "cohort_id"), ["report_date", "cohort_id"], "left_semi")
+
+
+def _running_count(axis: DataFrame, arrivals: DataFrame, keys: list[str], day: Column, name: str) -> DataFrame:
+    """Per axis row, how many ``arrivals`` have arrived by its report_date.
+
+    Arrivals before the first axis date of their group count from that date;
+    arrivals after the last one never count.
+    """
+    bounds = axis.groupBy(*keys).agg(F.min("report_date").alias("__first"), F.max("report_date").alias("__last"))
+    dated = (
+        arrivals.join(bounds, keys)
+        .withColumn("report_date", F.greatest(day, F.col("__first")))
+        .filter(F.col("report_date") <= F.col("__last"))
+        .groupBy(*keys, "report_date")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    running = Window.partitionBy(*keys).orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return axis.join(dated, [*keys, "report_date"], "left").withColumn(
+        name, F.sum(F.coalesce("__n", F.lit(0))).over(running).cast("bigint")
+    ).drop("__n")
+
+
+def backfill_rows(tables: AdmissionsTables, start: date, end: date, run_time: time, config: ReportConfig, inputs: FunnelInputs | None = None) -> DataFrame:
+    """The backfill columns of the daily report for every date in [start, end], in one plan."""
+    inputs = inputs or FunnelInputs.build(tables, config)
+    facts = inputs.facts
+    opened = _open_axis(tables.cohorts, tables.applications, start, end, run_time, config).select("cohort_id", "report_date")
+
+    # Reportable name per date: smallest name copy already present by that date's cutoff.
+    name_days = (
+        inputs.eligible.filter(F.col("cohort_name").isNotNull())
+        .groupBy("cohort_id", "cohort_name")
+        .agg(F.min(first_day_before_cutoff(F.col("created_at"), config)).alias("__day"))
+    )
+    named = (
+        opened.join(name_days, "cohort_id")
+        .filter(F.col("__day") <= F.col("report_date"))
+        .groupBy("cohort_id", "report_date")
+        .agg(F.min("cohort_name").alias("cohort_name"))
+    )
+
+    # Stall step per (cohort, date), from the name of that date.
+    distinct_names = named.select("cohort_id", "cohort_name").distinct()
+    offsets = (
+        keyword_matches(distinct_names, tables.programmes, config, how="left", key="cohort_id")
+        .groupBy("cohort_id", "cohort_name")
+        .agg(F.coalesce(F.max("stall_offset"), F.lit(0)).alias("__offset"))
+        .join(final_step(tables.cohort_steps), "cohort_id", "left")
+        .select("cohort_id", "cohort_name", (F.col("last_step") - F.col("__offset")).cast("int").alias("stall_step"))
+    )
+    axis = named.join(offsets, ["cohort_id", "cohort_name"], "left")
+
+    cohort_axis = axis.select("cohort_id", "report_date")
+    started = _running_count(
+        cohort_axis, facts.select("cohort_id", "created_at"), ["cohort_id"],
+        first_day_before_cutoff(F.col("created_at"), config), "started",
+    )
+    done = (
+        facts.filter(is_submitted(F.col("status"), config) & F.col("final_at").isNotNull())
+        .groupBy("cohort_id", "user_id")
+        .agg(F.min("final_at").alias("__at"))
+    )
+    completed = _running_count(
+        cohort_axis, done, ["cohort_id"], first_day_before_cutoff(F.col("__at"), config), "completed"
+    )
+    cancelled = (
+        facts.groupBy("cohort_id", "user_id")
+        .agg(F.bool_or(is_cancelled(F.col("status"), config)).alias("__c"))
+        .groupBy("cohort_id")
+        .agg(F.count_if("__c").alias("cancelled"))
+    )
+    # A user counts as stalled from the day after their qualifying form turned idle_days old.
+    steps_axis = axis.filter(F.col("stall_step").isNotNull()).select("cohort_id", "stall_step", "report_date")
+    candidates = steps_axis.select("cohort_id", "stall_step").distinct()
+    stalled_first = (
+        facts.filter(F.col("form_submitted_at").isNotNull())
+        .join(candidates, "cohort_id")
+        .filter(F.col("min_order") < F.col("stall_step"))
+        .groupBy("cohort_id", "stall_step", "user_id")
+        .agg(F.min(F.to_date("form_submitted_at")).alias("__form_day"))
+    )
+    stalled = _running_count(
+        steps_axis, stalled_first, ["cohort_id", "stall_step"],
+        F.date_add(F.col("__form_day"), config.idle_days + 1), "stalled",
+    )
+    rows = (
+        axis.join(started, ["cohort_id", "report_date"], "left")
+        .join(completed, ["cohort_id", "report_date"], "left")
+        .join(cancelled, "cohort_id", "left")
+        .join(stalled, ["cohort_id", "stall_step", "report_date"], "left")
+    )
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("started", "completed", "cancelled", "stalled")}
+    return rows.select(
+        "report_date", "cohort_id", "cohort_name",
+        *[v.alias(k) for k, v in counts.items()],
+        pct(counts["completed"], counts["started"]).alias("conversion_pct"),
+    )
+
+
 def report_backfill(
     tables: AdmissionsTables,
     start_date: date | str,
@@ -42,39 +184,28 @@ def report_backfill(
     output_path: str,
     run_time: time = time(1, 30),
     config: ReportConfig | None = None,
-    columns: tuple[str, ...] = REPORT_COLUMNS,
 ) -> DataFrame:
-    """Write the report for every date in [start_date, end_date] once; return all their rows."""
+    """Write every not yet completed date of [start_date, end_date] once; return all their rows."""
     config = config or ReportConfig()
     spark = tables.cohorts.sparkSession
     start, end = parse_date(start_date), parse_date(end_date)
     report_path = f"{output_path.rstrip('/')}/report"
     ledger_path = f"{output_path.rstrip('/')}/_ledger"
-    pending = [d for d in date_range(start, end) if d not in _done_dates(spark, ledger_path)]
+    done = _done_dates(spark, ledger_path)
+    pending = [d for d in date_range(start, end) if d not in done]
     if pending:
-        inputs = FunnelInputs.build(tables, config).checkpointed()
-        for day in pending:
-            clock = ReportClock(datetime.combine(day, run_time), config)
-            report = daily_cohort_report(tables, clock, inputs=inputs).select(*columns)
-            write_partition(report, report_path)
-            spark.createDataFrame([(day, datetime.now())], "report_date date, finished_at timestamp_ntz").write.mode(
-                "append"
-            ).parquet(ledger_path)
+        rows = backfill_rows(tables, min(pending), max(pending), run_time, config)
+        rows = rows.filter(F.col("report_date").isin([d.isoformat() for d in pending]))
+        write_partition(rows, report_path)
+        finished = datetime.now()
+        spark.createDataFrame([(d, finished) for d in pending], "report_date date, finished_at timestamp_ntz").write.mode(
+            "append"
+        ).parquet(ledger_path)
     try:
         written = spark.read.parquet(report_path)
-    except Exception:  # every date was empty
-        return spark.createDataFrame([], daily_schema(columns))
+    except Exception:  # every date so far had no reportable cohort
+        return spark.createDataFrame([], _SCHEMA)
     in_range = (F.col("report_date") >= F.lit(start.isoformat()).cast("date")) & (
         F.col("report_date") <= F.lit(end.isoformat()).cast("date")
     )
-    return written.filter(in_range).select(*columns)
-
-
-def daily_schema(columns: tuple[str, ...]) -> str:
-    types = {
-        "report_date": "date", "cohort_id": "bigint", "cohort_name": "string", "days_open": "int", "days_left": "int",
-        "conversion_pct": "double", "fill_pct": "double", "previous_conversion_pct": "double", "programme": "string",
-        "target": "int", "capacity": "int", "target_status": "string", "capacity_status": "string",
-        "conversion_status": "string", "is_first_cohort": "boolean", "previous_name": "string",
-    }
-    return ", ".join(f"{c} {types.get(c, 'bigint')}" for c in columns)
+    return written.filter(in_range).select(*BACKFILL_COLUMNS)

@@ -282,9 +282,8 @@ def run_validate_admissions_tables(spark: SparkSession, folder: str) -> DataFram
 
 
 def run_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    from admitflow.plans.backfill import BACKFILL_COLUMNS, report_backfill
+    from admitflow.plans.backfill import report_backfill
 
     return report_backfill(
-        _tables(spark, folder), DEFAULT_BACKFILL_START, DEFAULT_BACKFILL_END,
-        f"{output_root(spark, folder)}/report_backfill", columns=BACKFILL_COLUMNS,
+        _tables(spark, folder), DEFAULT_BACKFILL_START, DEFAULT_BACKFILL_END, f"{output_root(spark, folder)}/report_backfill"
     )

@@ -39,10 +39,10 @@ def test_outbox_reruns_keep_one_copy_per_day(spark):
 def test_backfill_resumes_without_recomputing(spark, sf0001):
     tables = AdmissionsTables.from_parquet(spark, sf0001)
     out = tempfile.mkdtemp(prefix="backfill-", dir=tempfile.gettempdir())
-    part = report_backfill(tables, "2024-06-01", "2024-06-02", out, columns=BACKFILL_COLUMNS)
+    part = report_backfill(tables, "2024-06-01", "2024-06-02", out)
     part_rows = sorted(map(tuple, part.collect()))
     ledger_before = spark.read.parquet(f"{out}/_ledger").count()
-    full = report_backfill(tables, "2024-06-01", "2024-06-03", out, columns=BACKFILL_COLUMNS)
+    full = report_backfill(tables, "2024-06-01", "2024-06-03", out)
     ledger_after = spark.read.parquet(f"{out}/_ledger").collect()
     assert ledger_before == 2 and len(ledger_after) == 3
     rows = full.collect()
@@ -92,3 +92,24 @@ def test_live_counts_match_batch_after_restart(spark, sf0001):
                      AND st.step_order = l.last_step)) AS completed_users
         FROM e GROUP BY e.cohort_id""").fetchall()
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_single_pass_backfill_equals_daily_reports(spark):
+    from datetime import time
+
+    from admitflow.config import ReportConfig
+    from admitflow.plans.backfill import backfill_rows, date_range
+    from tests.conftest import data_root
+
+    for name in ("sf0.01", "odd"):
+        folder = data_root() / name
+        if not folder.exists():
+            continue
+        tables = AdmissionsTables.from_parquet(spark, str(folder))
+        start, end = date(2024, 5, 28), date(2024, 6, 3)
+        got = sorted(map(tuple, backfill_rows(tables, start, end, time(1, 30), ReportConfig()).collect()))
+        want = []
+        for day in date_range(start, end):
+            report = daily_cohort_report(tables, ReportClock.at(datetime.combine(day, time(1, 30))))
+            want.extend(map(tuple, report.select(*BACKFILL_COLUMNS).collect()))
+        assert got == sorted(want), name
