@@ -1,4 +1,4 @@
-"""Data-quality checks on the raw tables, with failing reference rows set aside.
+"""Data-quality checks on the raw tables, with rows failing referential rules set aside.
 
 Source tables are only read. Rows breaking a dangling or cross-cohort rule
 are written to a quarantine folder (one sub-table per source table,
@@ -18,7 +18,7 @@ KEYED_TABLES = ("cohorts", "applicants", "applications", "cohort_steps", "form_s
 CHECKED_TABLES = ("cohorts", "applicants", "applications", "cohort_steps", "step_submissions", "form_submissions")
 
 # Rules whose failing rows go to quarantine, per table.
-REFERENCE_RULES = {
+REFERENTIAL_RULES = {
     "applications": ("dangling_cohort", "dangling_user"),
     "cohort_steps": ("dangling_cohort",),
     "step_submissions": ("dangling_application", "dangling_step", "cross_cohort_step"),
@@ -44,8 +44,8 @@ def _repeated_rows(df: DataFrame, table: str) -> DataFrame:
     return _count_row(table, "repeated_row", per_row.groupBy().agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations")))
 
 
-def reference_violations(tables: AdmissionsTables) -> dict[str, DataFrame]:
-    """Per table, its rows breaking a reference rule, with a ``rule`` column."""
+def referential_violations(tables: AdmissionsTables) -> dict[str, DataFrame]:
+    """Per table, its rows breaking a referential rule, with a ``rule`` column."""
     cohort_ids = tables.cohorts.select("cohort_id").distinct()
     user_ids = tables.applicants.select("user_id").distinct()
     apps = tables.applications.select("application_id", F.col("cohort_id").alias("__app_cohort")).dropDuplicates(["application_id"])
@@ -82,7 +82,7 @@ def reference_violations(tables: AdmissionsTables) -> dict[str, DataFrame]:
 def write_quarantine(tables: AdmissionsTables, folder: str) -> dict[str, object]:
     """Write each table's violating rows; return the written tables' schemas."""
     schemas = {}
-    for table, rows in reference_violations(tables).items():
+    for table, rows in referential_violations(tables).items():
         rows.write.mode("overwrite").partitionBy("rule").parquet(f"{folder.rstrip('/')}/{table}")
         schemas[table] = rows.schema
     return schemas
@@ -102,7 +102,7 @@ def validate_admissions_tables(tables: AdmissionsTables, quarantine_folder: str)
     names = cohorts.filter(F.col("cohort_name").isNotNull()).groupBy(F.lower("cohort_name")).agg(F.count(F.lit(1)).alias("n"))
     parts.append(_count_row("cohorts", "duplicate_cohort_name", names.groupBy().agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))))
     parts.append(_count_row("cohorts", "bad_window", cohorts.groupBy().agg(F.count_if(F.col("apply_end") < F.col("apply_start")).alias("violations"))))
-    for table, rules in REFERENCE_RULES.items():
+    for table, rules in REFERENTIAL_RULES.items():
         written = spark.read.schema(schemas[table]).parquet(f"{quarantine_folder.rstrip('/')}/{table}")
         counts = written.groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
         expected = spark.createDataFrame([(r,) for r in rules], "rule string")
