@@ -287,3 +287,7 @@ def run_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return report_backfill(
         _tables(spark, folder), DEFAULT_BACKFILL_START, DEFAULT_BACKFILL_END, f"{output_root(spark, folder)}/report_backfill"
     )
+
+
+def run_stall_rule_difference(spark: SparkSession, folder: str) -> DataFrame:
+    return report_plans.stall_rule_difference(_tables(spark, folder), _clock())

@@ -196,3 +196,23 @@ def write_report(report: DataFrame, path: str) -> None:
 def programme_tags_for(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
     reportable = reportable_cohorts(tables, clock)
     return programme_tags(reportable, tables.programmes, clock.config)
+
+
+def stall_rule_difference(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
+    """Per reportable cohort, the users counted as stalled by exactly one of the two rules.
+
+    Columns: cohort_id, user_id, as_written, documented (which rule counts
+    the user). Reconciles the report's stalled figure with the documented one.
+    """
+    from admitflow.operators.stall import DOCUMENTED
+
+    config = clock.config
+    eligible = eligible_applications(tables.applications, tables.applicants, config)
+    context = small_table(cohort_context(tables, clock, eligible))
+    facts = FunnelInputs.build(tables, config, context.select("cohort_id")).facts
+    staged = facts.join(context.select("cohort_id", "stall_step"), "cohort_id")
+    per_user = staged.groupBy("cohort_id", "user_id").agg(
+        F.bool_or(F.coalesce(stall_condition(clock, AS_WRITTEN), F.lit(False))).alias("as_written"),
+        F.bool_or(F.coalesce(stall_condition(clock, DOCUMENTED), F.lit(False))).alias("documented"),
+    )
+    return per_user.filter(F.col("as_written") != F.col("documented"))

@@ -114,3 +114,28 @@ SELECT l.cohort_id, l.root_id, l.depth,
 FROM lin l JOIN edges3 e ON e.cohort_id = l.cohort_id
 LEFT JOIN lifetime f ON f.cohort_id = l.cohort_id
 LEFT JOIN lifetime pf ON pf.cohort_id = e.previous_id"""
+
+
+def _stalled_users(documented: bool) -> str:
+    from admitflow.operators.funnel_sql import TODAY
+
+    if documented:
+        cond = f"""date_diff('day', CAST(lf.submitted_at AS DATE), {TODAY}) >= 7
+        AND e.status IS NOT NULL AND lower(e.status) <> 'cancelled'
+        AND (SELECT max(st.step_order) FROM step_submissions s JOIN cohort_steps st ON st.step_id = s.step_id
+             WHERE s.application_id = e.application_id) < th.stall_step"""
+    else:
+        cond = f"""date_diff('day', CAST(lf.submitted_at AS DATE), {TODAY}) > 7
+        AND EXISTS (SELECT 1 FROM step_submissions s JOIN cohort_steps st ON st.step_id = s.step_id
+                    WHERE s.application_id = e.application_id AND st.step_order < th.stall_step)"""
+    return f"""SELECT DISTINCT e.cohort_id, e.user_id FROM elig e
+      JOIN thresh th ON th.cohort_id = e.cohort_id JOIN lf ON lf.application_id = e.application_id
+      WHERE lf.submitted_at IS NOT NULL AND {cond}"""
+
+
+STALL_RULE_DIFFERENCE_SQL = with_ctes(ELIG, OPEN, REP, LAST, TAGS, THRESH, LATEST_FORM) + f""", w AS ({_stalled_users(False)}),
+d AS ({_stalled_users(True)})
+SELECT coalesce(w.cohort_id, d.cohort_id) AS cohort_id, coalesce(w.user_id, d.user_id) AS user_id,
+  w.user_id IS NOT NULL AS as_written, d.user_id IS NOT NULL AS documented
+FROM w FULL OUTER JOIN d ON w.cohort_id = d.cohort_id AND w.user_id = d.user_id
+WHERE w.user_id IS NULL OR d.user_id IS NULL"""
