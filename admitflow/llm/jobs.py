@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from admitflow.functions.storage import ensure_checkpoint_dir
 from admitflow.llm.language_id import fit_language_model, id_remainder, identify_languages
 from admitflow.llm.near_duplicates import near_duplicate_groups
+from admitflow.llm.nearest import nearest_neighbours
 from admitflow.llm.packing import pack_documents
+from admitflow.llm.quality import clean_documents
+from admitflow.llm.secrets import scan_secrets
 from admitflow.llm.token_files import read_token_files, with_checksums, write_token_files
 from admitflow.llm.token_ids import tokenizer_json
 from admitflow.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -61,3 +64,22 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity_model(documents, _table(spark, folder, "labels").where(id_remainder(3) != 1))
     held_out = F.coalesce(id_remainder(3) == 1, F.lit(False)).alias("held_out")
     return score_toxicity(documents, model).select("doc_id", held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the cleaning rules for every document."""
+    cleaned = clean_documents(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate secret of every document with the forest's verdict; values appear as digests only."""
+    ensure_checkpoint_dir(spark)
+    found = scan_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "probability", "is_secret")
+
+
+def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    ensure_checkpoint_dir(spark)
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
