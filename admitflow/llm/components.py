@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with a null end are ignored. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    ids = links.where("a IS NOT NULL AND b IS NOT NULL").select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
+    ids = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
     links = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")).where("a <> b").distinct().checkpoint()
     label = ids.distinct().select("doc_id", F.xxhash64("doc_id").alias("node")).checkpoint()
     while links.limit(1).count():
