@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from admitflow.llm.token_ids import byte_of_character
 
 #: Pieces and token pairs that a worker remembers.
-CACHED = 800_000
+CACHED = 500_000
 #: Latin-1 bytes whose lower case, word split and white space Python and the normaliser treat alike.
 _PLAIN = bytes([*range(9, 14), *range(32, 127), *range(160, 256)])
 
