@@ -23,10 +23,7 @@ DEFAULT_PROGRAMMES = (
 )
 
 # Closing notice sent after the cards and idle notices.
-DEFAULT_CLOSING_TEXT = (
-    "지원자 양&질 실험을 통해 수강생의 퀄리티를 유지하기 위해 3.3배수의 모집이 필요한 것으로 "
-    "파악되어 모집목표 인원을 3.3배수로 변경하여 표시합니다. :pray:"
-)
+DEFAULT_CLOSING_TEXT = "이 보고서의 모집 목표는 정원의 약 3.3배로 잡은 지원 완료 인원입니다."
 
 
 @dataclass(frozen=True)
@@ -56,9 +53,6 @@ class ReportConfig:
     cancelled_status: str = "cancelled"
     lights: LightThresholds = field(default_factory=LightThresholds)
     closing_text: str = DEFAULT_CLOSING_TEXT
-    # Largest programmes table that is broadcast for keyword matching; larger
-    # tables are matched with an equi-join on name substrings instead.
-    keyword_broadcast_max_rows: int = 10_000
 
     @property
     def cutoff_hour_utc(self) -> int:

@@ -20,7 +20,3 @@ def pct_decimal(numerator: Column, denominator: Column) -> Column:
 def pct(numerator: Column, denominator: Column) -> Column:
     """``pct_decimal`` as a double."""
     return pct_decimal(numerator, denominator).cast("double")
-
-
-def round_half_even(value: Column, scale: int = 0) -> Column:
-    return F.bround(value.cast("decimal(38,6)"), scale)

@@ -12,7 +12,9 @@ import hashlib
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -41,3 +43,13 @@ def output_root(spark: SparkSession, source: str) -> str:
     tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", source.strip("/"))[-60:]
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
     return f"{warehouse}/admitflow/{tag}-{digest}"
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was ever written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -113,7 +113,9 @@ def cohort_report_status(tables: AdmissionsTables, clock: ReportClock) -> DataFr
     """For every cohort, the first reason it is or is not in the report.
 
     Order: no_dates, not_yet_open, closed, started_service, test_name,
-    unfunded, duplicate_name, no_counted_application, reportable.
+    unfunded, duplicate_name, no_counted_application, reportable. A cohort without
+    a name shares it with no other; it cannot be reported by name and counts as
+    no_counted_application.
     """
     config = clock.config
     checks = _window_checks(clock)
@@ -137,8 +139,8 @@ def cohort_report_status(tables: AdmissionsTables, clock: ReportClock) -> DataFr
     )
     status = (
         F.when(F.col("__early").isNotNull(), F.col("__early"))
-        .when(F.col("__first_id").isNull() | (F.col("cohort_id") != F.col("__first_id")), "duplicate_name")
-        .when(F.col("__counted").isNull(), "no_counted_application")
+        .when(F.col("cohort_id") != F.col("__first_id"), "duplicate_name")
+        .when(F.col("__counted").isNull() | F.col("__key").isNull(), "no_counted_application")
         .otherwise("reportable")
     )
     return staged.join(first_ids, "__key", "left").select("cohort_id", "cohort_name", status.alias("status"))

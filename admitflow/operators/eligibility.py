@@ -174,7 +174,7 @@ def applicant_history(tables: AdmissionsTables, config: ReportConfig | None = No
         F.min("first_at").alias("first_applied_at"),
         F.max("last_at").alias("last_applied_at"),
     )
-    tags = keyword_matches(tables.cohorts.select("cohort_id", "cohort_name"), tables.programmes, config).select(
+    tags = keyword_matches(tables.cohorts.select("cohort_id", "cohort_name"), tables.programmes).select(
         "cohort_id", "programme"
     )
     programmes = (

@@ -49,6 +49,7 @@ def application_facts(tables: AdmissionsTables, config: ReportConfig, with_progr
     eligible = eligible_applications(tables.applications, tables.applicants, config)
     if not with_progress:
         return eligible
+    eligible = eligible.select("application_id", "cohort_id", "user_id", "status", "created_at")
     return steps_with_progress(eligible, tables.step_submissions, tables.cohort_steps)
 
 
@@ -137,8 +138,8 @@ def conversion_rate(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
     return totals.select("cohort_id", pct(F.col("completed"), F.col("started")).alias("conversion_pct"))
 
 
-def approx_lifetime_applicants(tables: AdmissionsTables, config: ReportConfig | None = None, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active users per cohort from HyperLogLog++ sketches.
+def approx_lifetime_applicants(tables: AdmissionsTables, config: ReportConfig | None = None, log_size: int = 14) -> DataFrame:
+    """Estimated distinct active users per cohort from HyperLogLog sketches of 2**log_size slots.
 
     Sketches merge map-side, so no user id crosses the shuffle; the estimate
     does not depend on row order or repeats.
@@ -146,7 +147,7 @@ def approx_lifetime_applicants(tables: AdmissionsTables, config: ReportConfig |
     config = config or ReportConfig()
     facts = application_facts(tables, config, with_progress=False)
     active_user = F.when(is_active(F.col("status"), config), F.col("user_id"))
-    return facts.groupBy("cohort_id").agg(F.approx_count_distinct(active_user, rsd).cast("double").alias("approx_applicants"))
+    return facts.groupBy("cohort_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg(active_user, log_size)).cast("double").alias("approx_applicants"))
 
 
 def all_cohorts_funnel(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:

@@ -14,52 +14,40 @@ from admitflow.functions import lights
 from admitflow.functions.rounding import pct
 
 
-def keyword_matches(
-    named: DataFrame,
-    programmes: DataFrame,
-    config: ReportConfig,
-    name_col: str = "cohort_name",
-    how: str = "inner",
-    key: str = "cohort_id",
-) -> DataFrame:
+def keyword_matches(named: DataFrame, programmes: DataFrame, name_col: str = "cohort_name", how: str = "inner") -> DataFrame:
     """Rows of ``named`` paired with each programme whose keyword occurs in ``name_col``.
 
-    The programmes table is a settings table; it is broadcast for a
-    substring-join when its row count is within
-    ``config.keyword_broadcast_max_rows`` (checked here). A larger table is
-    matched exactly by an equi-join between the keywords and every substring
-    of the name whose length equals some keyword's length, which needs no
-    broadcast of the programmes and no nested-loop join. With ``how="left"``
-    names without a match keep one row with NULL programme columns; ``key``
-    identifies a row of ``named`` on that path.
+    Every distinct name is cut into its pieces of the keywords' lengths, and an
+    equi-join finds the pieces that are keywords, so the work is the same whatever
+    the size of either table. Matches belong to the name itself: rows that share a
+    name share its programmes. With ``how="left"`` rows without a match keep one
+    row with NULL programme columns.
     """
-    kw = programmes.select("programme", "keyword", "priority", "stall_offset", "target", "capacity").filter(
+    keywords = programmes.select("programme", "keyword", "priority", "stall_offset", "target", "capacity").filter(
         F.col("keyword").isNotNull() & (F.length("keyword") > 0)
     )
-    limit = config.keyword_broadcast_max_rows
-    if kw.limit(limit + 1).count() <= limit:
-        return named.join(F.broadcast(kw), F.col(name_col).contains(F.col("keyword")), how)
-    # Distinct keyword lengths are bounded by the longest keyword.
-    lengths = kw.select(F.length("keyword").alias("__len")).distinct()
+    # At most one row per keyword length, which the longest keyword bounds.
+    lengths = keywords.select(F.length("keyword").alias("__len")).distinct()
     pieces = (
-        named.select(key, name_col)
-        .withColumn("__n", F.length(name_col))
-        .join(F.broadcast(lengths), F.col("__len") <= F.col("__n"))
-        .withColumn("__start", F.explode(F.sequence(F.lit(1), F.col("__n") - F.col("__len") + 1)))
-        .select(key, F.substring(F.col(name_col), F.col("__start"), F.col("__len")).alias("__piece"))
+        named.select(name_col)
+        .filter(F.col(name_col).isNotNull())
+        .distinct()
+        .join(F.broadcast(lengths), F.col("__len") <= F.length(name_col))
+        .withColumn("__start", F.explode(F.sequence(F.lit(1), F.length(name_col) - F.col("__len") + 1)))
+        .select(name_col, F.substring(F.col(name_col), F.col("__start"), F.col("__len")).alias("keyword"))
+        .distinct()
     )
-    pairs = pieces.join(kw, F.col("__piece") == F.col("keyword")).drop("__piece").dropDuplicates([key, "programme"])
-    return named.join(pairs, key, how)
+    return named.join(pieces.join(keywords, "keyword"), name_col, how)
 
 
 def programme_tags(reportable: DataFrame, programmes: DataFrame, config: ReportConfig | None = None) -> DataFrame:
     """cohort_id, programme for every keyword found in the reportable name."""
     config = config or ReportConfig()
-    return keyword_matches(reportable.select("cohort_id", "cohort_name"), programmes, config).select("cohort_id", "programme")
+    return keyword_matches(reportable.select("cohort_id", "cohort_name"), programmes).select("cohort_id", "programme")
 
 
 def _tag_details(reportable: DataFrame, programmes: DataFrame, config: ReportConfig) -> DataFrame:
-    return keyword_matches(reportable.select("cohort_id", "cohort_name"), programmes, config)
+    return keyword_matches(reportable.select("cohort_id", "cohort_name"), programmes)
 
 
 def programme_goals(reportable: DataFrame, programmes: DataFrame, config: ReportConfig | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.functions.clock import ReportClock, ts_lit
+from admitflow.functions.storage import ensure_checkpoint_dir
 
 
 def final_step(cohort_steps: DataFrame) -> DataFrame:
@@ -52,7 +53,9 @@ def with_progress(apps: DataFrame, step_submissions: DataFrame, cohort_steps: Da
     partitioning, so the applications cross one shuffle.
     """
     reached = reached_steps(step_submissions, cohort_steps).select("application_id", "step_order", "first_at")
-    keyed = apps.join(final_step(cohort_steps), "cohort_id", "left")
+    # Written out first: adaptive execution splits a hot cohort only if the other side is a plain table.
+    ensure_checkpoint_dir(apps.sparkSession)
+    keyed = apps.join(final_step(cohort_steps).checkpoint(), "cohort_id", "left")
     joined = keyed.join(reached, "application_id", "left")
     return joined.groupBy(*keyed.columns).agg(
         (F.count("first_at") > 0).alias("has_step"),
@@ -69,7 +72,7 @@ def step_funnel(eligible: DataFrame, step_submissions: DataFrame, cohort_steps:
     non-NULL order of a cohort's steps gets a row, with 0 users if nobody
     reached it.
     """
-    reached = reached_steps(step_submissions, cohort_steps).filter(F.col("first_at") < ts_lit(clock.cutoff))
+    reached = reached_steps(step_submissions.filter(F.col("created_at") < ts_lit(clock.cutoff)), cohort_steps)
     users = (
         reached.join(eligible.select("application_id", "cohort_id", "user_id"), "application_id")
         .filter(F.col("step_cohort_id") == F.col("cohort_id"))

@@ -24,11 +24,12 @@ from admitflow.config import ReportConfig
 from admitflow.functions.clock import first_day_before_cutoff, parse_date
 from admitflow.functions.names import is_test_name, name_key
 from admitflow.functions.rounding import pct
+from admitflow.functions.storage import read_written
 from admitflow.operators.cohorts import funded_cohorts
 from admitflow.operators.eligibility import is_cancelled, is_submitted
 from admitflow.operators.programmes import keyword_matches
 from admitflow.operators.steps import final_step
-from admitflow.plans.report import FunnelInputs, write_partition
+from admitflow.plans.report import FunnelInputs, write_partitions
 from admitflow.sources.tables import AdmissionsTables
 
 BACKFILL_COLUMNS = ("report_date", "cohort_id", "cohort_name", "started", "completed", "cancelled", "stalled", "conversion_pct")
@@ -36,6 +37,7 @@ _SCHEMA = (
     "report_date date, cohort_id bigint, cohort_name string, started bigint, completed bigint, "
     "cancelled bigint, stalled bigint, conversion_pct double"
 )
+_LEDGER = "report_date date, finished_at timestamp_ntz"
 
 
 def date_range(start: date, end: date) -> list[date]:
@@ -43,10 +45,7 @@ def date_range(start: date, end: date) -> list[date]:
 
 
 def _done_dates(spark, ledger_path: str) -> set[date]:
-    try:
-        rows = spark.read.parquet(ledger_path).select("report_date").distinct().collect()
-    except Exception:  # no ledger yet
-        return set()
+    rows = read_written(spark, ledger_path, _LEDGER).select("report_date").distinct().collect()
     return {r["report_date"] for r in rows}
 
 
@@ -102,9 +101,9 @@ def _running_count(axis: DataFrame, arrivals: DataFrame, keys: list[str], day: C
 
 def backfill_rows(tables: AdmissionsTables, start: date, end: date, run_time: time, config: ReportConfig, inputs: FunnelInputs | None = None) -> DataFrame:
     """The backfill columns of the daily report for every date in [start, end], in one plan."""
-    inputs = inputs or FunnelInputs.build(tables, config)
-    facts = inputs.facts
     opened = _open_axis(tables.cohorts, tables.applications, start, end, run_time, config).select("cohort_id", "report_date")
+    inputs = inputs or FunnelInputs.build(tables, config, opened.select("cohort_id").distinct())
+    facts = inputs.facts
 
     # Reportable name per date: smallest name copy already present by that date's cutoff.
     name_days = (
@@ -122,7 +121,7 @@ def backfill_rows(tables: AdmissionsTables, start: date, end: date, run_time: ti
     # Stall step per (cohort, date), from the name of that date.
     distinct_names = named.select("cohort_id", "cohort_name").distinct()
     offsets = (
-        keyword_matches(distinct_names, tables.programmes, config, how="left", key="cohort_id")
+        keyword_matches(distinct_names, tables.programmes, how="left")
         .groupBy("cohort_id", "cohort_name")
         .agg(F.coalesce(F.max("stall_offset"), F.lit(0)).alias("__offset"))
         .join(final_step(tables.cohort_steps), "cohort_id", "left")
@@ -196,15 +195,12 @@ def report_backfill(
     if pending:
         rows = backfill_rows(tables, min(pending), max(pending), run_time, config)
         rows = rows.filter(F.col("report_date").isin([d.isoformat() for d in pending]))
-        write_partition(rows, report_path)
+        write_partitions(rows, report_path)
         finished = datetime.now()
-        spark.createDataFrame([(d, finished) for d in pending], "report_date date, finished_at timestamp_ntz").write.mode(
+        spark.createDataFrame([(d, finished) for d in pending], _LEDGER).write.mode(
             "append"
         ).parquet(ledger_path)
-    try:
-        written = spark.read.parquet(report_path)
-    except Exception:  # every date so far had no reportable cohort
-        return spark.createDataFrame([], _SCHEMA)
+    written = read_written(spark, report_path, _SCHEMA)
     in_range = (F.col("report_date") >= F.lit(start.isoformat()).cast("date")) & (
         F.col("report_date") <= F.lit(end.isoformat()).cast("date")
     )

@@ -197,9 +197,9 @@ def run_daily_cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     root = output_root(spark, folder)
     clock = _clock()
     path = f"{root}/daily_cohort_report"
-    report_plans.write_report(_report(spark, folder), path)
-    written = spark.read.parquet(path).filter(F.col("report_date") == F.lit(clock.report_date.isoformat()).cast("date"))
-    return written.select(*report_plans.REPORT_COLUMNS)
+    report = _report(spark, folder)
+    report_plans.write_day(report, path, clock.report_date)
+    return report_plans.read_day(spark, path, report.schema, clock.report_date)
 
 
 def run_daily_report_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,16 +213,6 @@ def run_publish_report_outbox(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_sent_report_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the default day's published messages, publishing them first if that day is missing."""
-    root = output_root(spark, folder)
-    clock = _clock()
-    outbox = f"{root}/outbox"
-    if not message_plans.has_partition(spark, outbox, clock.report_date):
-        message_plans.publish_report_outbox(_tables(spark, folder), clock, outbox, f"{root}/published_report")
-    return message_plans.replay_sent_report(spark, outbox, clock.report_date)
-
-
 def run_step_funnel(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     eligible = eligibility.eligible_applications(t.applications, t.applicants)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from admitflow.functions.clock import ReportClock, date_lit
+from admitflow.functions.clock import ReportClock, date_lit, parse_date
 from admitflow.functions.ordering import consecutive_index
 from admitflow.functions.text import integer_text, number_text, text_or_missing
 from admitflow.operators.programmes import idle_programmes
-from admitflow.plans.report import daily_report_with_context, write_partition
+from admitflow.plans.report import daily_report_with_context, read_day, write_day
 from admitflow.sources.tables import AdmissionsTables
 
 MESSAGE_SCHEMA = StructType(
@@ -100,10 +100,6 @@ def daily_report_messages(
     return report_messages(report, idle, clock, closing_text)
 
 
-def read_partition(spark: SparkSession, path: str, schema: StructType, report_date) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).filter(F.col("report_date") == F.lit(report_date)).select(*[f.name for f in schema.fields])
-
-
 def publish_report_outbox(
     tables: AdmissionsTables,
     clock: ReportClock,
@@ -113,18 +109,17 @@ def publish_report_outbox(
 ) -> DataFrame:
     """Write the day's report table and its messages; return the outbox rows of that day.
 
-    Both writes replace only the day's partition and commit atomically per
-    partition, so reruns and restarted runs leave exactly one copy of the
-    day's messages and leave other days untouched. Messages are rendered from
-    the report as written, so the two tables agree.
+    Both writes replace the day's partition, also when the day has become empty,
+    so reruns leave exactly one copy of its messages and other days untouched.
+    Messages are rendered from the report as written, so the two tables agree.
     """
     spark = tables.cohorts.sparkSession
     report, context = daily_report_with_context(tables, clock)
-    write_partition(report, report_path)
-    written = spark.read.parquet(report_path).filter(F.col("report_date") == date_lit(clock.report_date))
+    write_day(report, report_path, clock.report_date)
+    written = read_day(spark, report_path, report.schema, clock.report_date)
     messages = daily_report_messages(tables, clock, closing_text, report=written, context=context)
-    write_partition(messages, outbox_path)
-    return read_partition(spark, outbox_path, MESSAGE_SCHEMA, clock.report_date.isoformat()).orderBy("seq")
+    write_day(messages, outbox_path, clock.report_date)
+    return read_day(spark, outbox_path, MESSAGE_SCHEMA, clock.report_date).orderBy("seq")
 
 
 def replay_sent_report(spark: SparkSession, outbox_path: str, report_date) -> DataFrame:
@@ -134,13 +129,4 @@ def replay_sent_report(spark: SparkSession, outbox_path: str, report_date) -> Da
     application statuses are current, not historical; the outbox keeps what
     readers saw.
     """
-    return read_partition(spark, outbox_path, MESSAGE_SCHEMA, str(report_date)).orderBy("seq")
-
-
-def has_partition(spark: SparkSession, path: str, report_date) -> bool:
-    """Whether the table at ``path`` holds rows for ``report_date``."""
-    try:
-        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    except Exception:  # the table does not exist yet
-        return False
-    return existing.filter(F.col("report_date") == F.lit(str(report_date)).cast("date")).limit(1).count() > 0
+    return read_day(spark, outbox_path, MESSAGE_SCHEMA, parse_date(report_date)).orderBy("seq")

@@ -8,9 +8,11 @@ report is a single Spark plan with no per-cohort query.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from admitflow.config import ReportConfig
 from admitflow.functions.clock import ReportClock, date_lit
@@ -24,7 +26,7 @@ from admitflow.operators.funnel import (
     started_conditions,
 )
 from admitflow.functions.names import generation_number, is_first_generation, name_key, previous_generation_name
-from admitflow.functions.storage import ensure_checkpoint_dir
+from admitflow.functions.storage import ensure_checkpoint_dir, read_written
 from admitflow.operators.lineage import name_lookup, previous_cohort_comparison
 from admitflow.operators.programmes import keyword_matches, programme_tags, with_lights
 from admitflow.operators.stall import AS_WRITTEN, stall_condition, with_latest_form
@@ -56,19 +58,11 @@ class FunnelInputs:
     def build(cls, tables: AdmissionsTables, config: ReportConfig, scope: DataFrame | None = None) -> "FunnelInputs":
         eligible = eligible_applications(tables.applications, tables.applicants, config)
         scoped = eligible if scope is None else eligible.join(scope, "cohort_id", "left_semi")
+        scoped = scoped.select("application_id", "cohort_id", "user_id", "status", "created_at")
         progress = with_progress(scoped, tables.step_submissions, tables.cohort_steps)
         facts = with_latest_form(progress, tables.form_submissions)
         return cls(eligible, facts)
 
-    def checkpointed(self) -> "FunnelInputs":
-        ensure_checkpoint_dir(self.facts.sparkSession)
-        return FunnelInputs(self.eligible.checkpoint(), self.facts.checkpoint())
-
-
-def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows (checked)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def cohort_context(tables: AdmissionsTables, clock: ReportClock, eligible: DataFrame) -> DataFrame:
     """One row per reportable cohort with everything the report knows about it besides counts.
@@ -81,7 +75,7 @@ def cohort_context(tables: AdmissionsTables, clock: ReportClock, eligible: DataF
     """
     config = clock.config
     reportable = reportable_cohorts(tables, clock, eligible)
-    tagged = keyword_matches(reportable, tables.programmes, config, how="left")
+    tagged = keyword_matches(reportable, tables.programmes, how="left")
     goals = tagged.groupBy("cohort_id", "cohort_name", "days_open", "days_left").agg(
         F.min_by(F.struct("programme", "target", "capacity"), "priority").alias("__best"),
         F.coalesce(F.max("stall_offset"), F.lit(0)).alias("stall_offset"),
@@ -119,7 +113,7 @@ def report_measures(
     config = clock.config
     rules = rules or {"stalled": AS_WRITTEN}
     eligible = inputs.eligible if inputs else eligible_applications(tables.applications, tables.applicants, config)
-    context = small_table(cohort_context(tables, clock, eligible))
+    context = cohort_context(tables, clock, eligible)
     scope = context.select("cohort_id").unionByName(
         context.filter(F.col("previous_id").isNotNull()).select(F.col("previous_id").alias("cohort_id"))
     ).distinct()
@@ -175,11 +169,11 @@ def daily_report_with_context(
     return report, context
 
 
-def write_partition(df: DataFrame, path: str, partition: str = "report_date") -> None:
-    """Write ``df`` under ``path`` replacing only the partitions it contains.
+def write_partitions(df: DataFrame, path: str, partition: str = "report_date") -> None:
+    """Write ``df`` under ``path`` replacing only the partitions it has rows for.
 
-    Spark stages the files and swaps each partition folder at job commit, so
-    a stopped job leaves the previous contents in place.
+    Spark deletes an old partition and then moves the new one there. A stop in
+    between leaves that partition missing until the job runs again.
     """
     (
         df.write.mode("overwrite")
@@ -189,8 +183,14 @@ def write_partition(df: DataFrame, path: str, partition: str = "report_date") ->
     )
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    write_partition(report, path)
+def write_day(df: DataFrame, path: str, day: date) -> None:
+    """Replace the partition of one report date by ``df``, also if ``df`` is empty; other days stay."""
+    df.drop("report_date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/report_date={day.isoformat()}")
+
+
+def read_day(spark: SparkSession, path: str, schema: StructType, day: date) -> DataFrame:
+    """The rows of one report date, with the columns of ``schema``; none if nothing was written."""
+    return read_written(spark, path, schema).filter(F.col("report_date") == date_lit(day)).select(*schema.names)
 
 
 def programme_tags_for(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
@@ -208,7 +208,7 @@ def stall_rule_difference(tables: AdmissionsTables, clock: ReportClock) -> DataF
 
     config = clock.config
     eligible = eligible_applications(tables.applications, tables.applicants, config)
-    context = small_table(cohort_context(tables, clock, eligible))
+    context = cohort_context(tables, clock, eligible)
     facts = FunnelInputs.build(tables, config, context.select("cohort_id")).facts
     staged = facts.join(context.select("cohort_id", "stall_step"), "cohort_id")
     per_user = staged.groupBy("cohort_id", "user_id").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 from datetime import date, datetime
 
 import duckdb
@@ -36,6 +37,23 @@ def test_outbox_reruns_keep_one_copy_per_day(spark):
     assert report_rows == 2
 
 
+def test_days_without_open_cohorts_are_published_and_replace_older_ones(spark):
+    tables = golden_tables(spark)
+    out = tempfile.mkdtemp(prefix="outbox-", dir=tempfile.gettempdir())
+    paths = f"{out}/outbox", f"{out}/report"
+    kinds = lambda rows: [r["kind"] for r in rows.collect()]
+    empty_day = ReportClock.at(datetime(2030, 1, 1, 1, 30))
+    assert kinds(publish_report_outbox(tables, empty_day, *paths)) == ["idle"] * 7 + ["closing"]
+    # A day that had cohorts becomes empty after a correction of the tables.
+    today = ReportClock.at(AS_OF)
+    assert kinds(publish_report_outbox(tables, today, *paths)).count("cohort") == 2
+    corrected = replace(tables, cohorts=tables.cohorts.filter("false"))
+    assert kinds(publish_report_outbox(corrected, today, *paths)) == ["idle"] * 7 + ["closing"]
+    assert spark.read.parquet(paths[1]).count() == 0
+    assert kinds(replay_sent_report(spark, paths[0], "2030-01-01")) == ["idle"] * 7 + ["closing"]
+    assert replay_sent_report(spark, f"{out}/nothing", "2030-01-01").count() == 0
+
+
 def test_backfill_resumes_without_recomputing(spark, sf0001):
     tables = AdmissionsTables.from_parquet(spark, sf0001)
     out = tempfile.mkdtemp(prefix="backfill-", dir=tempfile.gettempdir())

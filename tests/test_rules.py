@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -93,25 +94,49 @@ def test_closing_day_in_local_time(spark):
 def test_two_keywords_give_two_tags_and_first_priority_goals(spark):
     named = spark.createDataFrame([(1, "프로덕트 블록체인 2기")], "cohort_id bigint, cohort_name string")
     programmes = default_programmes(spark)
-    tags = keyword_matches(named, programmes, ReportConfig())
+    tags = keyword_matches(named, programmes)
     assert sorted(r["programme"] for r in tags.collect()) == ["blockchain", "product"]
     goals = programme_goals(named, programmes).collect()[0]
     assert (goals["programme"], goals["target"], goals["capacity"], goals["stall_offset"]) == ("product", 165, 50, 1)
 
 
-def test_keyword_matching_without_broadcast_gives_same_pairs(spark):
+def test_two_names_of_one_cohort_keep_their_own_programmes(spark):
     named = spark.createDataFrame(
-        [(1, "프로덕트 블록체인 2기"), (2, "ai 3기"), (3, "AI DevOps 1기"), (4, "데이터 1기"), (5, "AIAI 2기")],
+        [(1, "AI 부트캠프 1기"), (1, "백엔드 부트캠프 1기"), (2, "ai 3기"), (3, "AIAI DevOps 2기"), (4, None)],
         "cohort_id bigint, cohort_name string",
     )
-    programmes = default_programmes(spark)
-    small = keyword_matches(named, programmes, ReportConfig()).select("cohort_id", "programme")
-    large = keyword_matches(named, programmes, ReportConfig(keyword_broadcast_max_rows=0)).select("cohort_id", "programme")
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    left_small = keyword_matches(named, programmes, ReportConfig(), how="left").groupBy("cohort_id").count()
-    left_large = keyword_matches(named, programmes, ReportConfig(keyword_broadcast_max_rows=0), how="left")
-    left_large = left_large.groupBy("cohort_id").count()
-    assert sorted(map(tuple, left_small.collect())) == sorted(map(tuple, left_large.collect()))
+    tags = keyword_matches(named, default_programmes(spark), how="left").select("cohort_id", "cohort_name", "programme")
+    assert set(map(tuple, tags.collect())) == {
+        (1, "AI 부트캠프 1기", "ai"), (1, "백엔드 부트캠프 1기", "backend"), (2, "ai 3기", None),
+        (3, "AIAI DevOps 2기", "ai"), (3, "AIAI DevOps 2기", "devops"), (4, None, None),
+    }
+    assert tags.count() == 6
+
+
+def test_numbers_stay_consecutive_over_many_wide_rows(spark, scratch_dir):
+    text = F.concat_ws(" ", *[F.sha2((F.col("id") * k).cast("string"), 256) for k in range(1, 4)])
+    rows = spark.range(0, 400_000, numPartitions=12).select((F.col("id") * 7919 % 400_000).alias("k"), text.alias("text"))
+    consecutive_index(rows, [F.col("k")], "seq").write.parquet(f"{scratch_dir}/numbered")
+    wrong = spark.read.parquet(f"{scratch_dir}/numbered").filter(F.col("seq") != F.col("k") + 1)
+    assert wrong.count() == 0
+
+
+def test_estimated_applicants_stay_within_a_twentieth(spark):
+    """Thousands of cohorts of 1 to 40 users, and one of 30,000."""
+    from admitflow.operators.funnel import approx_lifetime_applicants
+
+    small = spark.range(0, 4000).select(F.col("id").alias("cohort_id"), F.explode(F.sequence(F.lit(0), F.col("id") % 40)).alias("k"))
+    large = spark.range(0, 30_000).select(F.lit(-1).cast("long").alias("cohort_id"), F.col("id").alias("k"))
+    users = small.unionByName(large).select("cohort_id", F.xxhash64("cohort_id", "k").alias("user_id"))
+    applications = users.select(
+        "user_id", "cohort_id", F.xxhash64("user_id").alias("application_id"), F.lit("applying").alias("status"),
+        F.lit("x").alias("cohort_name"), F.lit("self_pay").alias("payment_type"), F.lit(None).cast("timestamp_ntz").alias("created_at"),
+    )
+    applicants = users.select("user_id", F.lit("member").alias("role"), F.lit("a@mail.example").alias("email"))
+    tables = replace(golden_tables(spark), applications=applications, applicants=applicants)
+    exact = users.groupBy("cohort_id").count()
+    off = approx_lifetime_applicants(tables).join(exact, "cohort_id").filter(F.abs(F.col("approx_applicants") - F.col("count")) > 0.05 * F.col("count"))
+    assert off.count() == 0 and exact.count() == 4001
 
 
 def test_consecutive_index_matches_a_global_row_number(spark):
