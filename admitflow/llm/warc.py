@@ -55,10 +55,11 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.hidden is None:
-            (self.title if self.in_title else self.text).append(data)
+            # Line ends within the markup are mere white space.
+            (self.title if self.in_title else self.text).append(re.sub(r"\s+", " ", data))
 
     def plain(self) -> str:
-        lines = (re.sub(r"\s+", " ", line).strip() for line in "".join(self.text).split("\n"))
+        lines = (re.sub(" +", " ", line).strip() for line in "".join(self.text).split("\n"))
         return "\n".join(line for line in lines if line)
 
 
