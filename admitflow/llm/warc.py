@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
-import re
 import uuid
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -56,10 +55,10 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.hidden is None:
             # Line ends within the markup are mere white space.
-            (self.title if self.in_title else self.text).append(re.sub(r"\s+", " ", data))
+            (self.title if self.in_title else self.text).append(data.replace("\n", " ").replace("\r", " "))
 
     def plain(self) -> str:
-        lines = (re.sub(" +", " ", line).strip() for line in "".join(self.text).split("\n"))
+        lines = (" ".join(line.split()) for line in "".join(self.text).split("\n"))
         return "\n".join(line for line in lines if line)
 
 
