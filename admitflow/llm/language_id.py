@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEPTH = 3
@@ -136,30 +136,36 @@ def code_lengths(model: LanguageModel, lookup: np.ndarray, texts: list[bytes]) -
     return total
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``documents``, from its whole text alone.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """``struct<lang_pred string, score double>`` from the whole text alone, row by row without a shuffle.
 
     A text that is null or has no letter gives ``und`` with score 0, and so does
     every text if the model has no language. Equal code lengths go to the
-    language first in the alphabet. Other columns are not read.
+    language first in the alphabet.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
+    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by the training sample
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         lookup, names = model.lookup(), np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
-            texts = batch["text"].tolist()
+            texts = batch.tolist()
             known = [k for k, t in enumerate(texts) if t and model.languages and _LETTER.search(t)]
             for first in range(0, len(known), 256):
                 some = known[first : first + 256]
                 bits = code_lengths(model, lookup, [texts[k].lower().encode("utf-8", "surrogatepass") for k in some])
                 best[some] = bits.argmin(1)
                 score[some] = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names[best], "score": score})
+            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+
+    # Marked non-deterministic so that Spark never runs it once for a filter and again for a column.
+    return F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
 
-    return documents.select("doc_id", "text").mapInPandas(rows, "doc_id long, lang_pred string, score double")
+
+def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, lang_pred, score`` for every row of ``documents``; other columns are not read."""
+    return documents.select("doc_id", language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
 def id_remainder(modulus: int) -> Column:

@@ -106,7 +106,8 @@ def clean_documents(documents: DataFrame, most_lost: int = 50, least_words: int
             )).alias("good"),
         )
 
-    measured = documents.withColumn("__found", _with(lines, summary))
+    # As a generated column, the measures are computed once, also if a filter on the verdict follows.
+    measured = documents.select("*", F.explode(F.array(_with(lines, summary))).alias("__found"))
     n_words, repeated = F.col("__found.words"), F.col("__found.in_runs")
     base_failed = (n_words < least_words) | (100 * repeated > most_repeated * n_words)
     lost = n_words - F.col("__found.good.words")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.functions.storage import ensure_checkpoint_dir
-from admitflow.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from admitflow.llm.language_id import UNDETERMINED, fit_language_model, language_of
 from admitflow.llm.near_duplicates import drop_near_duplicates
 from admitflow.llm.packing import pack_documents
 from admitflow.llm.quality import clean_documents
@@ -23,9 +23,9 @@ from admitflow.llm.token_ids import tokenizer_json
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language to the predicted one; documents without any letter go."""
-    found = identify_languages(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    found = found.select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = docs.withColumn("__found", language_of(F.col("text"), fit_language_model(docs)))
+    known = found.where(F.col("__found.lang_pred") != UNDETERMINED)
+    return known.withColumn("lang", F.col("__found.lang_pred")).select(*docs.columns)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
