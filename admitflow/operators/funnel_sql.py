@@ -33,7 +33,7 @@ def pct_sql(n: str, d: str) -> str:
     )
 
 
-_NOT_TEST = " AND ".join(f"lower(c.cohort_name) NOT LIKE '%{w}%'" for w in TEST_NAME_WORDS)
+NOT_TEST = " AND ".join(f"lower(c.cohort_name) NOT LIKE '%{w}%'" for w in TEST_NAME_WORDS)
 
 ELIG = """elig AS (
   SELECT a.* FROM applications a
@@ -47,7 +47,7 @@ OPEN = f"""qual AS (
   WHERE CAST({AS_OF} + INTERVAL 9 HOUR AS DATE) <= CAST(c.apply_end AS DATE)
     AND CAST(CAST(c.service_start AS DATE) AS TIMESTAMP) > {AS_OF}
     AND CAST(CAST(c.apply_start AS DATE) AS TIMESTAMP) < {AS_OF}
-    AND {_NOT_TEST}
+    AND {NOT_TEST}
     AND EXISTS (SELECT 1 FROM applications a WHERE a.cohort_id = c.cohort_id AND lower(a.payment_type) = 'gov_funding')
 ),
 open_c AS (
@@ -204,7 +204,7 @@ COHORT_REPORT_STATUS_SQL = with_ctes(ELIG, OPEN, REP) + f""", s1 AS (
       WHEN CAST(CAST(c.apply_start AS DATE) AS TIMESTAMP) >= {AS_OF} THEN 'not_yet_open'
       WHEN CAST({AS_OF} + INTERVAL 9 HOUR AS DATE) > CAST(c.apply_end AS DATE) THEN 'closed'
       WHEN CAST(CAST(c.service_start AS DATE) AS TIMESTAMP) <= {AS_OF} THEN 'started_service'
-      WHEN NOT ({_NOT_TEST}) THEN 'test_name'
+      WHEN NOT ({NOT_TEST}) THEN 'test_name'
       WHEN NOT EXISTS (SELECT 1 FROM applications a WHERE a.cohort_id = c.cohort_id AND lower(a.payment_type) = 'gov_funding') THEN 'unfunded'
     END AS early
   FROM cohorts c
@@ -368,3 +368,24 @@ STALLED_APPLICANT_LIST_SQL = with_ctes(ELIG, OPEN, REP, LAST, TAGS, THRESH, LATE
 SELECT cohort_id, user_id, count(*) AS applications, CAST(min(idle) AS INTEGER) AS idle_days,
   CAST(max(furthest) AS INTEGER) AS furthest_step
 FROM q GROUP BY cohort_id, user_id"""
+
+STEP_WAITING_TIMES_SQL = with_ctes(ELIG) + """, reach AS (
+  SELECT e.application_id, e.cohort_id, e.created_at, st.step_order, min(s.created_at) AS reached_at
+  FROM elig e JOIN step_submissions s ON s.application_id = e.application_id
+  JOIN cohort_steps st ON st.step_id = s.step_id AND st.cohort_id = e.cohort_id
+  WHERE st.step_order IS NOT NULL GROUP BY ALL
+),
+orders AS (SELECT DISTINCT cohort_id, step_order FROM cohort_steps WHERE step_order IS NOT NULL),
+below AS (
+  SELECT o.cohort_id, o.step_order, max(p.step_order) AS previous_order
+  FROM orders o LEFT JOIN orders p ON p.cohort_id = o.cohort_id AND p.step_order < o.step_order GROUP BY ALL
+),
+waits AS (
+  SELECT b.cohort_id, b.step_order,
+    date_diff('microsecond', CASE WHEN b.previous_order IS NULL THEN r.created_at ELSE p.reached_at END, r.reached_at) / 3600000000.0 AS hours
+  FROM below b LEFT JOIN reach r ON r.cohort_id = b.cohort_id AND r.step_order = b.step_order
+  LEFT JOIN reach p ON p.application_id = r.application_id AND p.step_order = b.previous_order
+)
+SELECT cohort_id, step_order, count(hours) AS applications, quantile_cont(hours, 0.5) AS median_hours,
+  quantile_cont(hours, 0.9) AS p90_hours, count(*) FILTER (WHERE hours > 168) AS over_7_days
+FROM waits GROUP BY cohort_id, step_order"""

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.functions.names import generation_number, is_first_generation, name_key, previous_generation_name
-from admitflow.functions.rounding import pct
+from admitflow.config import ReportConfig
+from admitflow.functions.names import generation_number, is_first_generation, is_test_name, name_key, previous_generation_name
+from admitflow.functions.rounding import pct, pct_decimal
 from admitflow.functions.storage import ensure_checkpoint_dir
+from admitflow.operators.programmes import keyword_matches
 
 
 def name_lookup(cohorts: DataFrame) -> DataFrame:
@@ -124,3 +126,52 @@ def lineage_funnel_trend(cohorts: DataFrame, lifetime: DataFrame) -> DataFrame:
         pct(done, apps).alias("conversion_pct"),
         F.when(F.col("depth") > 0, apps - prev_apps).alias("applicants_change"),
     )
+
+
+def earlier_generations(cohorts: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """cohort_id, earlier_applicants, earlier_completed: lifetime figures summed over all its predecessors.
+
+    Pointer jumping as in ``cohort_lineage``, carrying the sums along. Cohorts
+    without a predecessor have no row, so no join meets their NULLs.
+    """
+    ensure_checkpoint_dir(cohorts.sparkSession)
+    figures = lifetime.select(F.col("cohort_id").alias("anc"), F.col("lifetime_applicants").alias("apps"), F.col("lifetime_completed").alias("done"))
+    edges = predecessor_edges(cohorts).where("previous_id IS NOT NULL").select("cohort_id", F.col("previous_id").alias("anc"))
+    state = edges.join(figures, "anc", "left").select("cohort_id", "anc", F.coalesce("apps", F.lit(0)).alias("apps"), F.coalesce("done", F.lit(0)).alias("done")).checkpoint()
+    finished = state.limit(0)
+    while state.limit(1).count():
+        step = state.select(F.col("cohort_id").alias("anc"), F.col("anc").alias("next"), F.col("apps").alias("more_apps"), F.col("done").alias("more_done"))
+        # Sums that already reach a root are set aside; the others take over their ancestor's.
+        known = finished.select(F.col("cohort_id").alias("anc"), F.lit(None).cast("bigint").alias("next"), F.col("apps").alias("more_apps"), F.col("done").alias("more_done"))
+        joined = state.join(step.unionByName(known), "anc", "left").select(
+            "cohort_id", F.col("next").alias("anc"),
+            (F.col("apps") + F.coalesce("more_apps", F.lit(0))).alias("apps"), (F.col("done") + F.coalesce("more_done", F.lit(0))).alias("done"),
+        ).checkpoint()
+        finished = finished.unionByName(joined.where("anc IS NULL"))
+        state = joined.where("anc IS NOT NULL")
+    return finished.select("cohort_id", F.col("apps").alias("earlier_applicants"), F.col("done").alias("earlier_completed"))
+
+
+def programme_conversion_trend(cohorts: DataFrame, lifetime: DataFrame, programmes: DataFrame, config: ReportConfig | None = None) -> DataFrame:
+    """Each generation's conversion beside that of all earlier ones of its class, per programme.
+
+    One row per cohort that is no test product and whose name holds a
+    programme's keyword; the programme of highest priority counts. A ratio
+    without applicants, or without an earlier generation, is NULL.
+    """
+    config = config or ReportConfig()
+    named = cohorts.where(~is_test_name(F.col("cohort_name"), config.test_name_words)).select("cohort_id", "cohort_name")
+    tagged = keyword_matches(named, programmes).groupBy("cohort_id").agg(F.min_by("programme", "priority").alias("programme"))
+    joined = (
+        tagged.join(cohort_lineage(cohorts), "cohort_id")
+        .join(lifetime, "cohort_id", "left")
+        .join(earlier_generations(cohorts, lifetime), "cohort_id", "left")
+    )
+    own = pct_decimal(F.col("lifetime_completed"), F.col("lifetime_applicants"))
+    earlier = pct_decimal(F.col("earlier_completed"), F.col("earlier_applicants"))
+    return joined.select(
+        "programme", "cohort_id", "root_id", "depth",
+        own.cast("double").alias("conversion_pct"),
+        earlier.cast("double").alias("earlier_conversion_pct"),
+        (own - earlier).cast("double").alias("change"),
+    )

@@ -16,7 +16,7 @@ from admitflow.config import DEFAULT_AS_OF, ReportConfig
 from admitflow.functions.clock import ReportClock
 from admitflow.functions.storage import output_root
 from admitflow.operators import cohorts as cohort_ops
-from admitflow.operators import eligibility, funnel, lineage, programmes, stall, steps
+from admitflow.operators import eligibility, funnel, lineage, programmes, stall, steps, waiting
 from admitflow.plans import messages as message_plans
 from admitflow.plans import report as report_plans
 from admitflow.sources.tables import AdmissionsTables
@@ -151,8 +151,7 @@ def run_lifetime_completed(spark: SparkSession, folder: str) -> DataFrame:
 def run_previous_cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     clock = _clock()
-    context, totals = report_plans.report_measures(t, clock)
-    return lineage.previous_cohort_comparison(context.select("cohort_id", "previous_id"), totals)
+    return report_plans.predecessor_comparison(t, clock)
 
 
 def run_cohort_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,20 +175,20 @@ def run_cohort_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return eligibility.cohort_payment_mix(_tables(spark, folder))
 
 
-def _report(spark: SparkSession, folder: str) -> DataFrame:
-    return report_plans.daily_cohort_report(_tables(spark, folder), _clock())
+def _lights(spark: SparkSession, folder: str) -> DataFrame:
+    return report_plans.cohort_lights(_tables(spark, folder), _clock())[0]
 
 
 def run_target_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).select("cohort_id", "target_status")
+    return _lights(spark, folder).select("cohort_id", "target_status")
 
 
 def run_capacity_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).select("cohort_id", "fill_pct", "capacity_status")
+    return _lights(spark, folder).select("cohort_id", "fill_pct", "capacity_status")
 
 
 def run_conversion_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).select("cohort_id", "conversion_status")
+    return _lights(spark, folder).select("cohort_id", "conversion_status")
 
 
 def run_daily_cohort_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +196,7 @@ def run_daily_cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     root = output_root(spark, folder)
     clock = _clock()
     path = f"{root}/daily_cohort_report"
-    report = _report(spark, folder)
+    report = report_plans.daily_cohort_report(_tables(spark, folder), clock)
     report_plans.write_day(report, path, clock.report_date)
     return report_plans.read_day(spark, path, report.schema, clock.report_date)
 
@@ -238,7 +237,7 @@ def run_funnel_daily_history(spark: SparkSession, folder: str) -> DataFrame:
 def run_programme_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     clock = _clock()
-    report, context = report_plans.daily_report_with_context(t, clock)
+    report, context = report_plans.cohort_lights(t, clock)
     tags = context.select("cohort_id", F.explode("programmes").alias("programme"))
     return programmes.programme_summary(report, tags, t.programmes)
 
@@ -281,3 +280,13 @@ def run_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stall_rule_difference(spark: SparkSession, folder: str) -> DataFrame:
     return report_plans.stall_rule_difference(_tables(spark, folder), _clock())
+
+
+def run_step_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
+    return waiting.step_waiting_times(_tables(spark, folder))
+
+
+def run_programme_conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    lifetime = funnel.lifetime_totals(t)
+    return lineage.programme_conversion_trend(t.cohorts, lifetime, t.programmes)

@@ -169,6 +169,34 @@ def daily_report_with_context(
     return report, context
 
 
+def _scoped_facts(tables: AdmissionsTables, config: ReportConfig, eligible: DataFrame, scope: DataFrame) -> DataFrame:
+    """The counted applications of the cohorts in ``scope`` with their step progress; forms are not read."""
+    scoped = eligible.select("application_id", "cohort_id", "user_id", "status", "created_at").join(scope, "cohort_id", "left_semi")
+    return with_progress(scoped, tables.step_submissions, tables.cohort_steps)
+
+
+def cohort_lights(tables: AdmissionsTables, clock: ReportClock) -> tuple[DataFrame, DataFrame]:
+    """Started, completed, goals and lights per reportable cohort, and the cohorts' context."""
+    config = clock.config
+    eligible = eligible_applications(tables.applications, tables.applicants, config)
+    context = cohort_context(tables, clock, eligible)
+    facts = _scoped_facts(tables, config, eligible, context.select("cohort_id"))
+    totals = cohort_totals(facts, {"started": started_conditions(clock)["started"]}, {"completed": completed_conditions(clock)["completed"]})
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    measures = context.join(totals, "cohort_id", "left").select("cohort_id", "programme", "target", "capacity", count("started"), count("completed"))
+    return with_lights(measures.withColumn("conversion_pct", pct(F.col("completed"), F.col("started"))), config), context
+
+
+def predecessor_comparison(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
+    """Each reportable cohort beside its predecessor's lifetime figures, counted for predecessors alone."""
+    eligible = eligible_applications(tables.applications, tables.applicants, clock.config)
+    previous = cohort_context(tables, clock, eligible).select("cohort_id", "previous_id")
+    scope = previous.where("previous_id IS NOT NULL").select(F.col("previous_id").alias("cohort_id")).distinct()
+    conditions = lifetime_conditions(clock.config)
+    conditions.pop("cancelled")
+    return previous_cohort_comparison(previous, cohort_totals(_scoped_facts(tables, clock.config, eligible, scope), {}, conditions))
+
+
 def write_partitions(df: DataFrame, path: str, partition: str = "report_date") -> None:
     """Write ``df`` under ``path`` replacing only the partitions it has rows for.
 

@@ -7,6 +7,7 @@ compare the Spark plans with these queries.
 from __future__ import annotations
 
 from admitflow.operators.funnel_sql import (
+    NOT_TEST,
     COMPLETED,
     ELIG,
     GOALS,
@@ -139,3 +140,22 @@ SELECT coalesce(w.cohort_id, d.cohort_id) AS cohort_id, coalesce(w.user_id, d.us
   w.user_id IS NOT NULL AS as_written, d.user_id IS NOT NULL AS documented
 FROM w FULL OUTER JOIN d ON w.cohort_id = d.cohort_id AND w.user_id = d.user_id
 WHERE w.user_id IS NULL OR d.user_id IS NULL"""
+
+PROGRAMME_CONVERSION_TREND_SQL = "WITH RECURSIVE " + _EDGES + ",\n" + ELIG + ",\n" + LIFETIME + f""", chain AS (
+  SELECT cohort_id, previous_id AS earlier_id FROM edges3 WHERE previous_id IS NOT NULL
+  UNION ALL
+  SELECT c.cohort_id, e.previous_id FROM chain c JOIN edges3 e ON e.cohort_id = c.earlier_id WHERE e.previous_id IS NOT NULL
+),
+before AS (
+  SELECT c.cohort_id, sum(f.lifetime_applicants) AS apps, sum(f.lifetime_completed) AS done
+  FROM chain c JOIN lifetime f ON f.cohort_id = c.earlier_id GROUP BY c.cohort_id
+),
+trend AS (
+  SELECT (SELECT arg_min(p.programme, p.priority) FROM programmes p WHERE contains(c.cohort_name, p.keyword)) AS programme,
+    l.cohort_id, l.root_id, l.depth,
+    {pct_sql('f.lifetime_completed', 'f.lifetime_applicants')} AS conversion_pct, {pct_sql('b.done', 'b.apps')} AS earlier_conversion_pct
+  FROM cohorts c JOIN lin l ON l.cohort_id = c.cohort_id
+  LEFT JOIN lifetime f ON f.cohort_id = c.cohort_id LEFT JOIN before b ON b.cohort_id = c.cohort_id
+  WHERE {NOT_TEST}
+)
+SELECT *, round(conversion_pct - earlier_conversion_pct, 1) AS change FROM trend WHERE programme IS NOT NULL"""

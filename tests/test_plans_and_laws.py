@@ -110,3 +110,10 @@ def test_unknown_stall_rule_is_rejected(tables):
 
     with pytest.raises(ValueError):
         stall_condition(ReportClock.at(DEFAULT_AS_OF, ReportConfig()), "other")
+
+
+def test_lights_and_predecessors_do_without_forms(tables):
+    from admitflow.plans.report import cohort_lights, predecessor_comparison
+
+    without, clock = tables.with_tables(form_submissions=None), ReportClock.at(DEFAULT_AS_OF)
+    assert cohort_lights(without, clock)[0].count() == predecessor_comparison(without, clock).count() > 0
