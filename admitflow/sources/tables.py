@@ -88,7 +88,8 @@ class AdmissionsTables:
         """Read the tables from a database over JDBC.
 
         Each large table is split into ``num_partitions`` range queries on its
-        id column when ``bounds`` gives that column's range. Times are read as
+        id column. ``bounds`` gives that column's lowest and highest id per
+        table; where it does not, the database is asked. Times are read as
         TIMESTAMP_NTZ so the session time zone cannot shift them. Parallel
         range reads do not see one consistent snapshot unless the database
         serves one.
@@ -100,8 +101,13 @@ class AdmissionsTables:
         for name in TABLE_NAMES:
             source = table_names.get(name, name)
             column = JDBC_PARTITION_COLUMNS.get(name)
+            lower = upper = None
             if column and name in bounds:
                 lower, upper = bounds[name]
+            elif column:
+                query = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {source}) ids"
+                lower, upper = spark.read.jdbc(url, query, properties=props).first()
+            if lower is not None:
                 raw = spark.read.jdbc(
                     url, source, column=column, lowerBound=lower, upperBound=upper,
                     numPartitions=num_partitions, properties=props,
