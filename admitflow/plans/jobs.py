@@ -16,7 +16,7 @@ from admitflow.config import DEFAULT_AS_OF, ReportConfig
 from admitflow.functions.clock import ReportClock
 from admitflow.functions.storage import output_root
 from admitflow.operators import cohorts as cohort_ops
-from admitflow.operators import eligibility, funnel, lineage, programmes, stall, steps, waiting
+from admitflow.operators import eligibility, funnel, lineage, outlook, programmes, stall, steps, waiting
 from admitflow.plans import messages as message_plans
 from admitflow.plans import report as report_plans
 from admitflow.sources.tables import AdmissionsTables
@@ -290,3 +290,11 @@ def run_programme_conversion_trend(spark: SparkSession, folder: str) -> DataFram
     t = _tables(spark, folder)
     lifetime = funnel.lifetime_totals(t)
     return lineage.programme_conversion_trend(t.cohorts, lifetime, t.programmes)
+
+
+def run_completion_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.completion_forecast(_tables(spark, folder), _clock())
+
+
+def run_submission_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.submission_likelihood(_tables(spark, folder), _clock())
