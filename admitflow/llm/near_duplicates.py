@@ -268,6 +268,10 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that repeat another; the smallest doc_id of each group stays."""
-    dropped = near_duplicate_groups(documents, width, percent).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The documents without those that repeat another; the smallest doc_id of each group stays.
+
+    Rows that share a doc_id are one document: they go together, and only if each
+    of them repeats another document. Rows with a null doc_id stay.
+    """
+    verdicts = near_duplicate_groups(documents, width, percent).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return documents.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)

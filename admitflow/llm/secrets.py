@@ -127,11 +127,16 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
-    """The documents with each secret in their text replaced by ``REPLACEMENT``; all rows and columns stay."""
-    secrets = scan_secrets(documents).where("is_secret AND doc_id IS NOT NULL")
+    """The documents with each secret in their text replaced by ``REPLACEMENT``; all rows and columns stay.
+
+    Rows are told apart by id and text together, so null and repeated ids are redacted like any other.
+    """
+    row_id = F.xxhash64("doc_id", "text")
+    secrets = scan_secrets(documents.select(row_id.alias("doc_id"), "text")).where("is_secret")
     # Longest first, so that a secret within another leaves no rest.
     longest = F.transform(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False), lambda x: x["value"])
-    per_document = secrets.groupBy("doc_id").agg(longest.alias("__secrets"))
-    redacted = F.aggregate("__secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
-    joined = documents.join(per_document, "doc_id", "left")
-    return joined.withColumn("text", F.coalesce(redacted, "text")).select(*documents.columns)
+    per_document = secrets.groupBy(F.col("doc_id").alias("row_id")).agg(longest.alias("secrets"))
+    rows = documents.select(F.struct("*").alias("document"), row_id.alias("row_id")).join(per_document, "row_id", "left")
+    redacted = F.aggregate("secrets", F.col("document.text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
+    text = F.coalesce(redacted, "document.text")
+    return rows.select(*[(text if c == "text" else F.col("document")[c]).alias(c) for c in documents.columns])

@@ -22,22 +22,34 @@ from admitflow.llm.token_ids import tokenizer_json
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language to the predicted one; documents without any letter go."""
-    found = docs.withColumn("__found", language_of(F.col("text"), fit_language_model(docs)))
-    known = found.where(F.col("__found.lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.col("__found.lang_pred")).select(*docs.columns)
+    """Set each document's language to the predicted one; documents without any letter or text go.
+
+    If no document has a language to learn from, all stay as they are.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    # The row travels as one column, so no name in it can clash.
+    found = docs.select(F.struct("*").alias("document"), language_of(F.col("text"), model).alias("found"))
+    known = found.where(F.col("found.lang_pred") != UNDETERMINED)
+    return known.select(F.col("document").withField("lang", F.col("found.lang_pred")).alias("document")).select("document.*")
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that are not prose; documents that fail the rules go."""
-    cleaned = clean_documents(docs).where("kept").withColumn("text", F.col("clean_text"))
+    """Take out lines that are not prose; documents that fail the rules, as null and empty texts do, go."""
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    cleaned = clean_documents(docs.select("text", others)).where("kept")
+    columns = {c: F.col("document")[c] for c in docs.columns if c != "text"} | {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        columns["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays: five-word shingles, similarity 0.8 or more."""
+    """One document of each group of near duplicates stays: five-word shingles, similarity 0.8 or more.
+
+    Rows that share a doc_id are one document; rows without one stay.
+    """
     return drop_near_duplicates(docs)
 
 
