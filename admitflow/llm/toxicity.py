@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 #: Added cost, in nats, of reading a sign as a letter and of dropping a repeated letter.
 SIGN_COST, DROP_COST = 0.5, 0.5
-LONGEST_DISGUISE = 24
+#: Characters decoded at once; longer words are decoded piece by piece.
+DECODED = 24
 #: Words that a worker remembers.
 CACHED = 500_000
 
 _SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\S)")
 _DISGUISED = re.compile(r"(?=.*[^\W\d_])[\w@$!|+*]+")
-_REPEATED = re.compile(r"(.)\1\1")
+_REPEATED = re.compile(r"(.)\1\1+")
 _EDGE = ".,;:!?\"'()[]{}«»“”…"
 
 
@@ -68,11 +69,13 @@ class CharacterModel:
 
 
 def restored_word(piece: str, letters: CharacterModel) -> str:
+    """The reading of a disguised word, whatever its length; other words as they are."""
     word = piece.strip(_EDGE)
-    plain = word.isalpha()
-    if plain and not _REPEATED.search(word) or not plain and (len(word) > LONGEST_DISGUISE or not _DISGUISED.fullmatch(word)):
+    # No word has three equal letters in a row, so decoding sees two of them.
+    short = _REPEATED.sub(r"\1\1", word)
+    if short == word if word.isalpha() else not _DISGUISED.fullmatch(word):
         return word
-    return letters.restore(word[:LONGEST_DISGUISE]) + word[LONGEST_DISGUISE:]
+    return "".join([letters.restore(short[k : k + DECODED]) for k in range(0, len(short), DECODED)])
 
 
 def pieces(text: str | None) -> set[str]:
@@ -174,7 +177,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: i
     return ToxicityModel(letters, {x: float(weights[k]) for x, k in wanted.items() if weights[k] > 0}, bias)
 
 
-def _logistic(rows: list, target: np.ndarray, n_features: int, penalty: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, float]:
+def _logistic(rows: list, target: np.ndarray, n_features: int, penalty: float = 1e-5, steps: int = 2000) -> tuple[np.ndarray, float]:
     """Penalised logistic regression on sets of features by gradient steps with momentum."""
     if not len(target):
         return np.zeros(n_features), -4.0

@@ -20,7 +20,7 @@ from admitflow.llm.quality import clean_documents
 from admitflow.llm.secrets import redact_secrets, scan_secrets
 from admitflow.llm.token_files import read_token_files, with_checksums, write_token_files
 from admitflow.llm.token_ids import tokenizer_json
-from admitflow.llm.toxicity import CharacterModel, fit_toxicity_model, score_toxicity
+from admitflow.llm.toxicity import CharacterModel, fit_toxicity_model, restored_word, score_toxicity
 from admitflow.llm.warc import derive_records, http_responses, read_warc, write_warc
 from admitflow.llm.word_bpe import WordBpe, encode_and_decode
 
@@ -182,6 +182,8 @@ def test_disguised_words_are_restored_and_scored(spark):
     """'gronk' and 'blarf' stand for insults."""
     letters = CharacterModel({g: 50 for w in ("gronk", "blarf") for g in (f"^^{w}$"[k : k + 3] for k in range(len(w) + 1))})
     assert [letters.restore(x) for x in ("gr0nk", "bl4rf", "grrrronk", "b1@rf")] == ["gronk", "blarf", "gronk", "blarf"]
+    assert restored_word("gr" + "o" * 70 + "nk!!", letters) == "gronk" and restored_word("plain", letters) == "plain"
+    assert restored_word("gr0nk" * 24, letters)[:4] == "gron"
     insult = lambda k: ("gronk", "blarf")[k % 2] if k % 3 == 0 else None
     docs = [(k, " ".join(filter(None, (prose(20), insult(k), prose(20))))) for k in range(240)]
     table = spark.createDataFrame(docs, "doc_id long, text string")
