@@ -36,7 +36,11 @@ def frequent_words(documents: DataFrame, size: int = 20_000) -> DataFrame:
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id, value, context``: each distinct candidate of a document with the text beside it."""
+    """Each distinct candidate of a document with the strongest evidence that any of its places gives.
+
+    The columns are ``doc_id, value, context, path, credential_word, assigned``;
+    ``context`` is the text before the most telling place.
+    """
     words = F.split("text", r"\s+")
     beside = lambda words, k, step: F.coalesce(F.substring(F.get(words, k + step), -40, 40), F.lit(""))
 
@@ -52,8 +56,19 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     left = F.call_function("substring_index", F.col("hit.word"), F.col("value"), F.lit(1))
     context = F.concat_ws(" ", "hit.before", left)
     path = F.col("hit.word").rlike(r"://|^www\.|\w/\w+/|\\|@|\.\w{2,4}$")
-    rows = values.select("doc_id", "value", F.struct(context.alias("context"), path.alias("path")).alias("beside"))
-    return rows.groupBy("doc_id", "value").agg(F.min("beside").alias("beside")).select("doc_id", "value", "beside.*")
+    number = lambda test: test.cast("double")
+    places = values.select("doc_id", "value", context.alias("context"), number(path).alias("path")).select(
+        "*",
+        number(F.lower("context").rlike(CREDENTIAL_WORDS)).alias("credential_word"),
+        number(F.col("context").rlike("[=:]\\s*[\"']?$")).alias("assigned"),
+    )
+    telling = F.struct(F.col("credential_word") + F.col("assigned"), -F.col("path"), "context")
+    return places.groupBy("doc_id", "value").agg(
+        F.max_by("context", telling).alias("context"),
+        F.min("path").alias("path"),
+        F.max("credential_word").alias("credential_word"),
+        F.max("assigned").alias("assigned"),
+    )
 
 
 def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -71,9 +86,7 @@ def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
         share("[A-Z]").alias("capitals"),
         number(value.rlike("^([0-9a-f]+|[0-9A-F]+)$")).alias("hexadecimal"),
         (F.coalesce("covered", F.lit(0)) / length).alias("dictionary"),
-        number(F.col("path")).alias("path"),
-        number(F.lower("context").rlike(CREDENTIAL_WORDS)).alias("credential_word"),
-        number(F.col("context").rlike("[=:]\\s*[\"']?$")).alias("assigned"),
+        "path", "credential_word", "assigned",
     )
 
 

@@ -178,6 +178,16 @@ def test_secrets_are_found_and_redacted(spark):
     assert scan_secrets(docs.where("false")).count() == 0
 
 
+def test_a_secret_is_judged_by_its_most_telling_place(spark):
+    """All credentials here are made up."""
+    ensure_checkpoint_dir(spark)
+    keys = ["".join(RANDOM.choices("0123456789abcdef", k=32)) for _ in range(40)]
+    rows = [(k, f"{key} {prose(9)} token = {key} {prose(5)} the cat {key}") for k, key in enumerate(keys)]
+    rows += [(100 + k, f"{prose(9)} {RANDOM.randrange(10**15, 10**16)} {prose(5)}") for k in range(40)]
+    texts = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(texts[k].count("[secret]") == 3 and key not in texts[k] for k, key in enumerate(keys))
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     """'gronk' and 'blarf' stand for insults."""
     letters = CharacterModel({g: 50 for w in ("gronk", "blarf") for g in (f"^^{w}$"[k : k + 3] for k in range(len(w) + 1))})
