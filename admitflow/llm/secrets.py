@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that sorts out false findings.
 
 Candidates are long runs of letters and digits that no ordinary word looks
-like. Each is described by its length, the changes between kinds of character,
+like, and whatever is assigned to a credential's name. Each is described by its length, the changes between kinds of character,
 how much of it dictionary words cover, whether it is part of a path or address,
 and the words beside it. A random forest trained on labelled findings then
 gives the chance that it is a secret.
@@ -21,10 +21,17 @@ from pyspark.sql import functions as F
 
 #: Twelve or more characters of a key's alphabet with a digit or eight capitals among them.
 VALUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*(?:[0-9]|[A-Z]{8}))[A-Za-z0-9+/_-]{12,}={0,2}"
-CREDENTIAL_WORDS = "passw|pwd|secret|token|api.?key|access.?key|auth|credential|private.?key|bearer"
+CREDENTIAL_WORDS = "passw|pwd|secret|token|api.?key|access.?key|auth(?!or(?!i))|credential|private.?key|bearer"
+#: A credential's name with its sign of assignment, then the value: quoted, or up to white space or the next assignment.
+ASSIGNED = (
+    rf"(?i)((?:{CREDENTIAL_WORDS})[\w.-]*+[\"']?\]?[ \t]{{0,3}}(?:={{1,3}}+>?+|:=?+)[ \t]{{0,3}}(?:(?:bearer|basic)[ \t]+)?+)"
+    r"(?:\"([^\"\n]{1,200})\"|'([^'\n]{1,200})'|[\"']?([^\s\"']\S*?)(?=[.,;:)\]}>\"']{0,3}(?:\s|$)|[;&,][\w.-]{1,40}=))"
+)
+#: Variables, calls and constants that stand where a value would.
+REFERENCE = r"(?i)^(\$.*|%\w+%|\{.*|<.*|\[.*|[a-z_][\w.]*[(\[].*|none|null|nil|true|false|undefined|\*+|x{3,})$"
 #: Published formats of issued keys.
 ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35})$"
-FEATURES = ["length", "transitions", "digits", "capitals", "hexadecimal", "dictionary", "path", "credential_word", "assigned"]
+FEATURES = ["length", "transitions", "digits", "capitals", "hexadecimal", "dictionary", "path", "credential_word", "assigned", "password", "reference"]
 REPLACEMENT = "[secret]"
 
 
@@ -38,8 +45,9 @@ def frequent_words(documents: DataFrame, size: int = 20_000) -> DataFrame:
 def find_candidates(documents: DataFrame) -> DataFrame:
     """Each distinct candidate of a document with the strongest evidence that any of its places gives.
 
-    The columns are ``doc_id, value, context, path, credential_word, assigned``;
-    ``context`` is the text before the most telling place.
+    The columns are ``doc_id, value, context, path, credential_word, assigned,
+    password``; ``context`` is the text before the most telling place. ``assigned``
+    is one half after a colon and a space, which prose has too.
     """
     words = F.split("text", r"\s+")
     beside = lambda words, k, step: F.coalesce(F.substring(F.get(words, k + step), -40, 40), F.lit(""))
@@ -47,20 +55,31 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     def hit(words: Column) -> Column:
         found = F.transform(words, lambda x, k: F.when(
             (F.length(x) >= 12) & x.rlike(VALUE),
-            F.struct(x.alias("word"), F.concat_ws(" ", beside(words, k, -2), beside(words, k, -1)).alias("before")),
+            F.struct(x.alias("word"), F.concat_ws(" ", beside(words, k, -2), beside(words, k, -1)).alias("before"), F.lit(False).alias("whole")),
         ))
         return F.filter(found, lambda x: x.isNotNull())
 
-    hits = documents.select("doc_id", F.explode(F.get(F.transform(F.array(words), hit), F.lit(0))).alias("hit"))
-    values = hits.select("doc_id", "hit", F.explode(F.regexp_extract_all("hit.word", F.lit(VALUE), F.lit(0))).alias("value"))
+    def named(match: Column) -> Column:
+        part = lambda k: F.regexp_extract(match, ASSIGNED, k)
+        return F.struct(F.concat(part(2), part(3), part(4)).alias("word"), part(1).alias("before"), F.lit(True).alias("whole"))
+
+    runs = F.get(F.transform(F.array(words), hit), F.lit(0))
+    assigned = F.transform(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0)), named)
+    hits = documents.select("doc_id", F.explode(F.concat(runs, assigned)).alias("hit"))
+    found = F.when(F.col("hit.whole"), F.array("hit.word")).otherwise(F.regexp_extract_all("hit.word", F.lit(VALUE), F.lit(0)))
+    values = hits.select("doc_id", "hit", F.explode(found).alias("value"))
     left = F.call_function("substring_index", F.col("hit.word"), F.col("value"), F.lit(1))
-    context = F.concat_ws(" ", "hit.before", left)
-    path = F.col("hit.word").rlike(r"://|^www\.|\w/\w+/|\\|@|\.\w{2,4}$")
+    context = F.when(F.col("hit.whole"), F.col("hit.before")).otherwise(F.concat_ws(" ", "hit.before", left))
+    # Signs that mark a path or address around a run may well belong to a password.
+    path = F.when(F.col("hit.whole"), F.col("value").rlike(r"://|^www\.|^(~|\.{0,2})/\w+/|^[\w.+-]+@[\w-]+(\.[\w-]+)+$"))
+    path = path.otherwise(F.col("hit.word").rlike(r"://|^www\.|\w/\w+/|\\|@|\.\w{2,4}$"))
     number = lambda test: test.cast("double")
+    before = F.col("context")
     places = values.select("doc_id", "value", context.alias("context"), number(path).alias("path")).select(
         "*",
         number(F.lower("context").rlike(CREDENTIAL_WORDS)).alias("credential_word"),
-        number(F.col("context").rlike("[=:]\\s*[\"']?$")).alias("assigned"),
+        F.when(before.rlike(":\\s+$"), 0.5).otherwise(number(before.rlike("[=:]>?\\s*[\"']?$|[=:]\\s*(?i:bearer|basic)\\s+$"))).alias("assigned"),
+        number(F.lower("context").rlike("(passw|pwd)[\\w.-]*[\"']?\\]?\\s*[=:]+>?\\s*[\"']?$")).alias("password"),
     )
     telling = F.struct(F.col("credential_word") + F.col("assigned"), -F.col("path"), "context")
     return places.groupBy("doc_id", "value").agg(
@@ -68,6 +87,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
         F.min("path").alias("path"),
         F.max("credential_word").alias("credential_word"),
         F.max("assigned").alias("assigned"),
+        F.max("password").alias("password"),
     )
 
 
@@ -86,20 +106,26 @@ def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
         share("[A-Z]").alias("capitals"),
         number(value.rlike("^([0-9a-f]+|[0-9A-F]+)$")).alias("hexadecimal"),
         (F.coalesce("covered", F.lit(0)) / length).alias("dictionary"),
-        "path", "credential_word", "assigned",
+        "path", "credential_word", "assigned", "password",
+        number(value.rlike(REFERENCE)).alias("reference"),
     )
 
 
 def label_by_format(findings: DataFrame) -> DataFrame:
     """Labels for training where a finding speaks for itself, in ``label``; doubtful ones are left out.
 
-    Keys of a published format, and mixed values assigned to a credential's name,
-    are secrets. Plain numbers, parts of addresses, and values without any sign of
-    a credential beside them are not.
+    Keys of a published format, mixed values assigned to a credential's name, and
+    whatever is assigned to a password's name are secrets. Plain numbers elsewhere,
+    parts of addresses, variables, ordinary words after a colon, and values without
+    any sign of a credential beside them are not.
     """
     mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
-    secret = F.col("value").rlike(ISSUED) | ((F.col("credential_word") > 0) & (F.col("assigned") > 0) & mixed & (F.col("length") >= 16))
-    harmless = (F.col("digits") == 1) | (F.col("path") > 0) | ((F.col("credential_word") == 0) & (F.col("assigned") == 0))
+    named = (F.col("credential_word") > 0) & (F.col("assigned") > 0)
+    plain = (F.col("path") == 0) & (F.col("reference") == 0)
+    password = (F.col("password") > 0) & ((F.col("assigned") == 1) | mixed)
+    secret = F.col("value").rlike(ISSUED) | (named & mixed & (F.col("length") >= 16)) | (named & plain & ((mixed & (F.col("length") >= 8)) | password))
+    word = (F.col("assigned") < 1) & ((F.col("dictionary") > 0.99) | (F.col("length") < 3))
+    harmless = (F.col("digits") == 1) | ~plain | word | ~((F.col("credential_word") > 0) | (F.col("assigned") > 0))
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
 
 
@@ -150,6 +176,13 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     longest = F.transform(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False), lambda x: x["value"])
     per_document = secrets.groupBy(F.col("doc_id").alias("row_id")).agg(longest.alias("secrets"))
     rows = documents.select(F.struct("*").alias("document"), row_id.alias("row_id")).join(per_document, "row_id", "left")
-    redacted = F.aggregate("secrets", F.col("document.text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
+
+    def without(text: Column, value: Column) -> Column:
+        quoted = F.concat(F.lit("\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+        # Short or plain values may be part of other words, which stay.
+        alone = F.regexp_replace(text, F.concat(F.lit(r"(?<!\w)"), quoted, F.lit(r"(?!\w)")), F.lit(REPLACEMENT))
+        return F.when(value.rlike(f"^{VALUE}$"), F.replace(text, value, F.lit(REPLACEMENT))).otherwise(alone)
+
+    redacted = F.aggregate("secrets", F.col("document.text"), without)
     text = F.coalesce(redacted, "document.text")
     return rows.select(*[(text if c == "text" else F.col("document")[c]).alias(c) for c in documents.columns])

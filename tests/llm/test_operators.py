@@ -188,6 +188,20 @@ def test_a_secret_is_judged_by_its_most_telling_place(spark):
     assert all(texts[k].count("[secret]") == 3 and key not in texts[k] for k, key in enumerate(keys))
 
 
+def test_whatever_is_assigned_to_a_password_is_redacted(spark):
+    """All credentials here are made up."""
+    ensure_checkpoint_dir(spark)
+    secret = lambda: "".join(RANDOM.choices("0123456789abcdef", k=32))
+    assigned = ["password=S3cr3t!pw.9", "db_password = 'tr0ub4dor'", "PASSWORD=quietharbour", 'pwd: "two words 7"', "password=ab\\E$1(x;user=sa", "api_key=k3y!9$zz", "Authorization: Bearer q7!w8-e9"]
+    left = ["password=[secret]", "db_password = '[secret]'", "PASSWORD=[secret]", 'pwd: "[secret]"', "password=[secret];user=sa", "api_key=[secret]", "Authorization: Bearer [secret]"]
+    rows = [(k, f"the cat {x} the end") for k, x in enumerate(assigned)]
+    rows += [(50 + k, f"{prose(9)} token={secret()} {prose(5)}") for k in range(40)]
+    rows += [(100 + k, f"{prose(9)} {RANDOM.randrange(10**15, 10**16)} secret: the cat {prose(5)}") for k in range(40)]
+    texts = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [texts[k] for k in range(len(left))] == [f"the cat {x} the end" for x in left]
+    assert all(texts[k] == text for k, text in rows if k >= 100)
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     """'gronk' and 'blarf' stand for insults."""
     letters = CharacterModel({g: 50 for w in ("gronk", "blarf") for g in (f"^^{w}$"[k : k + 3] for k in range(len(w) + 1))})
