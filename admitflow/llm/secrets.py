@@ -132,15 +132,18 @@ def label_by_format(findings: DataFrame) -> DataFrame:
 def train_forest(labelled: DataFrame, max_findings: int = 20_000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
     """A forest over ``FEATURES`` from findings with a ``label`` of 0 or 1; None without both.
 
-    ``max_findings`` bounds the training sample, on average, by a hash of the value.
+    ``max_findings`` bounds the training sample of each label, on average, by a hash
+    of the value, so rare secrets are all kept. Both labels weigh the same in all.
     """
     sizes = {r["label"]: r["count"] for r in labelled.where("label IN (0, 1)").groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
-    share = min(1.0, max_findings / sum(sizes.values()))
-    sample = labelled.where(F.pmod(F.xxhash64("value", "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    by_label = lambda of: F.when(F.col("label") == 1, of(sizes[1])).otherwise(of(sizes[0]))
+    share = by_label(lambda n: min(1.0, max_findings / n))
+    sample = labelled.where("label IN (0, 1)").where(F.pmod(F.xxhash64("value", "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = sample.withColumn("weight", by_label(lambda n: max(1.0, max_findings / n)))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="label", featuresCol="features")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="label", featuresCol="features", weightCol="weight")
     return PipelineModel([vectors, forest.fit(vectors.transform(sample))])
 
 

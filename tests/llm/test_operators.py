@@ -17,7 +17,7 @@ from admitflow.llm.near_duplicates import near_duplicate_groups
 from admitflow.llm.nearest import nearest_neighbours
 from admitflow.llm.packing import pack_documents
 from admitflow.llm.quality import clean_documents
-from admitflow.llm.secrets import redact_secrets, scan_secrets
+from admitflow.llm.secrets import FEATURES, redact_secrets, scan_secrets, train_forest
 from admitflow.llm.token_files import read_token_files, with_checksums, write_token_files
 from admitflow.llm.token_ids import tokenizer_json
 from admitflow.llm.toxicity import CharacterModel, fit_toxicity_model, restored_word, score_toxicity
@@ -202,6 +202,13 @@ def test_whatever_is_assigned_to_a_password_is_redacted(spark):
     assert all(texts[k] == text for k, text in rows if k >= 100)
 
 
+def test_rare_secrets_are_learnt_among_many_harmless_findings(spark):
+    findings = [(k, f"v{k}", float(k < 3), *[float(k < 3)] * len(FEATURES)) for k in range(6000)]
+    table = spark.createDataFrame(findings, ["doc_id", "value", "label", *FEATURES])
+    model = train_forest(table, max_findings=200)
+    assert {r.doc_id for r in model.transform(table).where("prediction = 1").collect()} == {0, 1, 2}
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     """'gronk' and 'blarf' stand for insults."""
     letters = CharacterModel({g: 50 for w in ("gronk", "blarf") for g in (f"^^{w}$"[k : k + 3] for k in range(len(w) + 1))})
