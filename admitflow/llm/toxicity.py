@@ -3,8 +3,9 @@
 Disguise is treated as a noisy channel. A word with digits or signs among its
 letters, with letters repeated, or spaced out letter by letter becomes a lattice
 of the letters that each character may stand for; Viterbi decoding picks the
-reading that a character trigram model of the corpus finds likeliest. Plain
-words pass as they are.
+reading that a character trigram model of the corpus finds likeliest. Words with
+a doubled letter count both as they are and as decoded, and letters spaced out
+are read from each start to each end. Other plain words pass as they are.
 
 The restored words are then scored: a logistic model over whole words and word
 beginnings that are more common in toxic than in clean labelled documents.
@@ -32,9 +33,10 @@ DECODED = 24
 #: Words that a worker remembers.
 CACHED = 500_000
 
-_SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)[\w@$!|+*](?:[ .*_-][\w@$!|+*]){3,}(?=[.,;:!?\"')]*(?!\S))")
 _DISGUISED = re.compile(r"(?=.*[^\W\d_])[\w@$!|+*]+")
 _REPEATED = re.compile(r"(.)\1\1+")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
 _EDGE = ".,;:!?\"'()[]{}«»“”…"
 
 
@@ -78,10 +80,25 @@ def restored_word(piece: str, letters: CharacterModel) -> str:
     return "".join([letters.restore(short[k : k + DECODED]) for k in range(0, len(short), DECODED)])
 
 
+def readings(piece: str, letters: CharacterModel) -> set[str]:
+    """What a word may say: its restored form and, if plain with a doubled letter, also what decoding makes of it."""
+    word = restored_word(piece, letters)
+    if word != piece.strip(_EDGE) or not word.isalpha() or not _DOUBLED.search(word):
+        return {word}
+    return {word, "".join([letters.restore(word[k : k + DECODED]) for k in range(0, len(word), DECODED)])}
+
+
 def pieces(text: str | None) -> set[str]:
-    """The distinct lower-case words of a text, with letters spaced out one by one joined."""
-    text = (text or "").lower()
-    return set(_SPACED.sub(lambda m: re.sub(r"[ .*_-]", "", m[0]), text).split())
+    """The distinct lower-case words of a text; letters spaced out one by one give every word they may hold."""
+    joined: set[str] = set()
+
+    def join(run: re.Match) -> str:
+        word = run[0][::2]
+        if any(map(str.isalpha, word)):
+            joined.update(word[k:end] for k in range(len(word) - 2) for end in range(k + 3, min(len(word), k + DECODED) + 1))
+        return word
+
+    return set(_SPACED.sub(join, (text or "").lower()).split()) | joined
 
 
 def word_features(word: str) -> list[str]:
@@ -109,7 +126,7 @@ class _Features:
         for piece in pieces(text):
             features = self.words.get(piece)
             if features is None:
-                features = word_features(restored_word(piece, self.letters))
+                features = [x for word in readings(piece, self.letters) for x in word_features(word)]
                 if self.wanted is not None:
                     features = [x for x in features if x in self.wanted]
                 self.words[piece] = features = tuple(features)

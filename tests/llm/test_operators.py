@@ -223,6 +223,9 @@ def test_disguised_words_are_restored_and_scored(spark):
     test = [(0, f"{prose(9)} gr0nk {prose(9)}"), (1, f"{prose(9)} g r o n k"), (2, "bl4rrrrf"), (3, prose(50)), (4, None), (5, "")]
     score = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(test, table.schema), model).collect()}
     assert min(score[k] for k in (0, 1, 2)) > 0.7 and max(score[k] for k in (3, 4, 5)) < 0.3
+    disguised = ["grronk", "blarrf", "you are a g r o n k man", "a b l @ r f.", "g r 0 n k a"]
+    table = spark.createDataFrame([(k, f"{prose(9)} {x}") for k, x in enumerate(disguised)], table.schema)
+    assert min(r.score for r in score_toxicity(table, model).collect()) > 0.7
 
 
 def test_warc_derivatives_survive_a_round_trip(spark):
