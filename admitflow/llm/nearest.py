@@ -32,7 +32,13 @@ class PartitionModel:
     weights: np.ndarray
 
     def odds(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors @ self.weights[:-1] + self.weights[-1]
+        """By direction alone: a longer query has the same neighbours."""
+        return unit(vectors) @ self.weights[:-1] + self.weights[-1]
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, none of them zero, scaled to length 1."""
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
@@ -90,7 +96,7 @@ def fit_partitions(sample: np.ndarray, parts: int, degree: int = 10, steps: int
     target = np.zeros((len(sample), parts))
     np.add.at(target, (np.repeat(np.arange(len(sample)), degree), part[graph.ravel()]), 0.5 / degree)
     target[np.arange(len(sample)), part] += 0.5
-    inputs = np.column_stack([sample, np.ones(len(sample))])
+    inputs = np.column_stack([unit(sample), np.ones(len(sample))])
     weights, mean, square = np.zeros((inputs.shape[1], parts)), 0.0, 0.0
     for step in range(1, steps + 1):  # Adam
         odds = inputs @ weights

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from admitflow.functions.storage import ensure_checkpoint_dir
 from admitflow.llm.language_id import fit_language_model, identify_languages
 from admitflow.llm.near_duplicates import near_duplicate_groups
-from admitflow.llm.nearest import nearest_neighbours
+from admitflow.llm.nearest import fit_partitions, nearest_neighbours
 from admitflow.llm.packing import pack_documents
 from admitflow.llm.quality import clean_documents
 from admitflow.llm.secrets import FEATURES, redact_secrets, scan_secrets, train_forest
@@ -145,6 +145,12 @@ def test_nearest_neighbours_reach_nine_tenths_and_break_ties_by_id(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_long_queries_look_into_the_same_parts():
+    vectors = np.random.default_rng(3).normal(size=(600, 8))
+    model = fit_partitions(vectors, 4)
+    assert model.weights.shape[1] == 4 and np.allclose(model.odds(50 * vectors), model.odds(vectors))
+
+
 def test_quality_measures_equal_plain_counts(spark, documents):
     more = ["Home | News | About\n" * 30, f"{prose(60)}\nHome\nHome\nAll rights reserved.", "one two three four " * 40, "BUY NOW!! " * 30]
     docs = documents.unionByName(spark.createDataFrame([(1000 + k, t, "", 0, 0) for k, t in enumerate(more)], documents.schema))
