@@ -12,6 +12,7 @@ from admitflow.llm.language_id import fit_language_model, id_remainder, identify
 from admitflow.llm.near_duplicates import near_duplicate_groups
 from admitflow.llm.nearest import nearest_neighbours
 from admitflow.llm.packing import pack_documents
+from admitflow.llm.passages import remove_repeated_passages
 from admitflow.llm.quality import clean_documents
 from admitflow.llm.secrets import scan_secrets
 from admitflow.llm.token_files import read_token_files, with_checksums, write_token_files
@@ -83,3 +84,9 @@ def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every vector whose id is divisible by 20."""
     ensure_checkpoint_dir(spark)
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that repeat anywhere; the text appears as a digest only."""
+    cleaned = remove_repeated_passages(_table(spark, folder, "documents"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -109,7 +109,7 @@ def _bucket_keys(symbols: int, bounds: np.ndarray):
     return rows
 
 
-def _groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+def whole_groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
     """Whole groups of a partition sorted by ``columns``, many per frame; only the last one waits for more rows."""
     rest = None
     for batch in batches:
@@ -125,7 +125,7 @@ def _groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.
         yield rest
 
 
-def _group_sizes(frame: pd.DataFrame, columns: list[str]) -> np.ndarray:
+def group_sizes(frame: pd.DataFrame, columns: list[str]) -> np.ndarray:
     new = np.ones(len(frame), bool)
     new[1:] = np.logical_or.reduce([frame[c].to_numpy()[1:] != frame[c].to_numpy()[:-1] for c in columns])
     return np.diff(np.append(np.flatnonzero(new), len(frame)))
@@ -139,9 +139,9 @@ def _active(symbols: int, threshold: int, bounds: np.ndarray):
     chunk_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _groups(batches, CELL_COLUMNS):
+        for frame in whole_groups(batches, CELL_COLUMNS):
             signature = np.frombuffer(b"".join(frame["signature"]), np.uint16).reshape(-1, symbols)
-            sizes = _group_sizes(frame, CELL_COLUMNS)
+            sizes = group_sizes(frame, CELL_COLUMNS)
             after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(frame)) - 1  # partners behind each row
             block, split = frame["block"].to_numpy(), (frame["low_block"] != frame["high_block"]).to_numpy()
             left_out = (frame["key"].to_numpy().view(np.uint64) & np.uint64(0xFFF)).astype(int)
@@ -192,10 +192,10 @@ def overlaps(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _links(width: int, percent: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _groups(batches, CELL_COLUMNS):
+        for frame in whole_groups(batches, CELL_COLUMNS):
             ids, texts = frame["doc_id"].to_numpy(), frame["text"].tolist()
             begin, out = 0, []
-            for size in _group_sizes(frame, CELL_COLUMNS):
+            for size in group_sizes(frame, CELL_COLUMNS):
                 group = ids[begin : begin + size]
                 parts = list(shingle_sets(texts[begin : begin + size], width))
                 begin += size

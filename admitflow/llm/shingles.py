@@ -43,16 +43,24 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def _block_shingles(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of each text, end to end, and their counts."""
-    raw = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
-    up, down = _power_tables(len(raw))
-    space = _SPACE[raw]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
+def hash_words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of these bytes begins, and its hash. The last byte must be white space."""
+    edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.cumsum(_BYTE[raw] * up, dtype=np.uint64)
+    return starts, range_hashes(_BYTE[raw], starts, ends)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``values[start:end]``, none of them empty; equal runs have equal hashes wherever they lie."""
+    up, down = _power_tables(len(values))
+    sums = np.cumsum(values * up, dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    words = mix((sums[ends - 1] - before) * down[starts])
+    return mix((sums[ends - 1] - before) * down[starts])
+
+
+def _block_shingles(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingle hashes of each text, end to end, and their counts."""
+    starts, words = hash_words(np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8))
     # Words before the end of each text, then words per text.
     limits = np.cumsum([len(t) + 1 for t in texts])
     per_text = np.diff(np.searchsorted(starts, limits), prepend=0)
