@@ -35,8 +35,8 @@ from admitflow.llm.near_duplicates import group_sizes, whole_groups
 from admitflow.llm.shingles import BLOCK_BYTES, hash_words, mix, range_hashes
 
 #: Words of an anchor.
-ANCHOR = 12
-#: Different stretches of one anchor that meet in a part, and stretches of an automaton.
+ANCHOR = 8
+#: Stretches of one anchor that meet in a part, and stretches of an automaton.
 PART, SHARD = 1000, 2000
 
 
@@ -216,11 +216,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     places = texts.where("text IS NOT NULL").select("document", "text").mapInPandas(
         _stretches(window), "document long, start int, length int, anchor long, stretch long"
     )
-    stretches = places.groupBy("stretch", "anchor").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("document", "start", "length")).alias("at"))
-    anchors = stretches.groupBy("anchor").agg(F.sum("n").alias("all"), F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-    wanted = stretches.join(anchors.where("all > 1"), "anchor").select(
-        F.col("at.document").alias("document"),
-        F.struct("anchor", F.pmod("stretch", "parts").cast("int").alias("part"), "parts", "stretch", "n", "at.start", "at.length").alias("wanted"),
+    # Any place will do to read a stretch's words; all three columns come from the same row.
+    stretches = places.groupBy("stretch", "anchor").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("document", "start", "length")])
+    anchors = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
+    anchors = anchors.select("anchor", F.ceil(F.col("all") / PART).cast("int").alias("parts"))
+    wanted = stretches.join(anchors, "anchor").select(
+        "document", F.struct("anchor", F.pmod("stretch", "parts").cast("int").alias("part"), "parts", "stretch", "n", "start", "length").alias("wanted")
     )
     sought = texts.join(wanted.groupBy("document").agg(F.collect_list("wanted").alias("wanted")), "document").select("doc_id", "text", "wanted")
     cut = sought.mapInPandas(_cut_out, "anchor long, part int, parts int, stretch long, n long, words binary")
