@@ -49,9 +49,12 @@ def _done_dates(spark, ledger_path: str) -> set[date]:
     return {r["report_date"] for r in rows}
 
 
-def _open_axis(cohorts: DataFrame, applications: DataFrame, start: date, end: date, run_time: time, config: ReportConfig) -> DataFrame:
+def open_axis(cohorts: DataFrame, funded: DataFrame, start: date, end: date, run_time: time, config: ReportConfig) -> DataFrame:
     """(cohort_id, cohort_name, report_date) for every date in [start, end] on which the cohort is open.
 
+    ``funded`` holds the cohort_id of the cohorts with a funded application and the
+    date from which that counts, NULL for always.
+
     With the report at ``run_time`` on date d: the window has opened when
     date(apply_start) < d, or <= d when run_time is after midnight; it has not
     closed while d <= date(apply_end) - k, where k is 1 when run_time plus the
@@ -60,7 +63,7 @@ def _open_axis(cohorts: DataFrame, applications: DataFrame, start: date, end: da
     """
     opened_shift = 0 if run_time > time(0) else 1
     local_shift = (datetime.combine(date(2000, 1, 1), run_time) + timedelta(hours=config.utc_offset_hours)).date() - date(2000, 1, 1)
-    lo = F.greatest(F.date_add(F.to_date("apply_start"), opened_shift), F.lit(start.isoformat()).cast("date"))
+    lo = F.greatest(F.date_add(F.to_date("apply_start"), opened_shift), F.lit(start.isoformat()).cast("date"), F.col("funded_on"))
     hi = F.least(
         F.date_sub(F.to_date("apply_end"), local_shift.days),
         F.date_sub(F.to_date("service_start"), 1),
@@ -70,7 +73,7 @@ def _open_axis(cohorts: DataFrame, applications: DataFrame, start: date, end: da
     dated = F.col("apply_start").isNotNull() & F.col("apply_end").isNotNull() & F.col("service_start").isNotNull()
     windows = (
         cohorts.filter(dated & ~is_test_name(F.col("cohort_name"), config.test_name_words))
-        .join(funded_cohorts(applications, config), "cohort_id", "left_semi")
+        .join(funded, "cohort_id")
         .select("cohort_id", "cohort_name", lo.alias("__lo"), hi.alias("__hi"))
         .filter(F.col("__lo") <= F.col("__hi"))
     )
@@ -79,29 +82,29 @@ def _open_axis(cohorts: DataFrame, applications: DataFrame, start: date, end: da
     return axis.join(first.select("report_date", "cohort_id"), ["report_date", "cohort_id"], "left_semi")
 
 
-def _running_count(axis: DataFrame, arrivals: DataFrame, keys: list[str], day: Column, name: str) -> DataFrame:
-    """Per axis row, how many ``arrivals`` have arrived by its report_date.
+def running_totals(axis: DataFrame, changes: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """``axis(keys, report_date)`` with the sums of the ``changes(keys, report_date, names)`` up to each date.
 
-    Arrivals before the first axis date of their group count from that date;
-    arrivals after the last one never count.
+    A change on a date that the axis lacks counts from the next date it has. Changes
+    are added up per date first, so a window holds two rows per date at most.
     """
-    bounds = axis.groupBy(*keys).agg(F.min("report_date").alias("__first"), F.max("report_date").alias("__last"))
-    dated = (
-        arrivals.join(bounds, keys)
-        .withColumn("report_date", F.greatest(day, F.col("__first")))
-        .filter(F.col("report_date") <= F.col("__last"))
-        .groupBy(*keys, "report_date")
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
-    running = Window.partitionBy(*keys).orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return axis.join(dated, [*keys, "report_date"], "left").withColumn(
-        name, F.sum(F.coalesce("__n", F.lit(0))).over(running).cast("bigint")
-    ).drop("__n")
+    daily = changes.groupBy(*keys, "report_date").agg(*[F.sum(n).cast("long").alias(n) for n in names])
+    shown = axis.select(*keys, "report_date", *[F.lit(0).cast("long").alias(n) for n in names], F.lit(True).alias("shown"))
+    both = shown.unionByName(daily.withColumn("shown", F.lit(False)))
+    upto = Window.partitionBy(*keys).orderBy("report_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.coalesce(F.sum(n).over(upto), F.lit(0)).cast("long").alias(n) for n in names]
+    return both.select(*keys, "report_date", "shown", *totals).where("shown").drop("shown")
+
+
+def _running_count(axis: DataFrame, arrivals: DataFrame, keys: list[str], day: Column, name: str) -> DataFrame:
+    """Per axis row, how many ``arrivals`` have arrived by its report_date."""
+    return running_totals(axis, arrivals.select(*keys, day.alias("report_date"), F.lit(1).alias(name)), keys, [name])
 
 
 def backfill_rows(tables: AdmissionsTables, start: date, end: date, run_time: time, config: ReportConfig, inputs: FunnelInputs | None = None) -> DataFrame:
     """The backfill columns of the daily report for every date in [start, end], in one plan."""
-    opened = _open_axis(tables.cohorts, tables.applications, start, end, run_time, config).select("cohort_id", "report_date")
+    funded = funded_cohorts(tables.applications, config).select("cohort_id", F.lit(None).cast("date").alias("funded_on"))
+    opened = open_axis(tables.cohorts, funded, start, end, run_time, config).select("cohort_id", "report_date")
     inputs = inputs or FunnelInputs.build(tables, config, opened.select("cohort_id").distinct())
     facts = inputs.facts
 

@@ -18,9 +18,11 @@ from admitflow.functions.storage import output_root
 from admitflow.operators import cohorts as cohort_ops
 from admitflow.operators import eligibility, funnel, lineage, outlook, programmes, stall, steps, waiting
 from admitflow.plans import messages as message_plans
+from admitflow.plans import past_days
 from admitflow.plans import report as report_plans
-from admitflow.sources.tables import AdmissionsTables
+from admitflow.sources.tables import AdmissionsTables, read_parquet_table
 
+DEFAULT_HISTORY_START = date(2024, 1, 1)
 DEFAULT_HISTORY_END = date(2024, 12, 31)
 DEFAULT_BACKFILL_START = date(2024, 5, 28)
 DEFAULT_BACKFILL_END = date(2024, 6, 3)
@@ -298,3 +300,13 @@ def run_completion_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_submission_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.submission_likelihood(_tables(spark, folder), _clock())
+
+
+def _log(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_parquet_table(spark, f"{folder}/{name}.parquet", name)
+
+
+def run_past_day_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports of 2024 with the statuses and goals of their day."""
+    logs = _log(spark, folder, "status_changes"), _log(spark, folder, "goal_periods")
+    return past_days.past_day_report(_tables(spark, folder), *logs, DEFAULT_HISTORY_START, DEFAULT_HISTORY_END, f"{output_root(spark, folder)}/past_days")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -65,6 +66,34 @@ PROGRAMMES = _schema(
     ("stall_offset", IntegerType()),
     ("notice_order", IntegerType()),
 )
+STATUS_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("application_id", LongType()),
+    ("status", StringType()),
+    ("changed_at", TimestampNTZType()),
+)
+GOAL_PERIODS = _schema(
+    ("goal_id", LongType()),
+    ("programme", StringType()),
+    ("valid_from", DateType()),
+    ("valid_to", DateType()),
+    ("target", IntegerType()),
+    ("capacity", IntegerType()),
+)
+REPORT_MESSAGES = _schema(
+    ("event_id", LongType()),
+    ("message_id", LongType()),
+    ("action", StringType()),
+    ("text", StringType()),
+    ("logged_at", TimestampNTZType()),
+)
+
+# Logs kept beside the seven tables; only the jobs on past days read them.
+LOG_SCHEMAS: dict[str, StructType] = {
+    "status_changes": STATUS_CHANGES,
+    "goal_periods": GOAL_PERIODS,
+    "report_messages": REPORT_MESSAGES,
+}
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "cohorts": COHORTS,

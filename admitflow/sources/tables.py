@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from admitflow.config import DEFAULT_PROGRAMMES
-from admitflow.sources.schemas import JDBC_PARTITION_COLUMNS, TABLE_SCHEMAS
+from admitflow.sources.schemas import JDBC_PARTITION_COLUMNS, LOG_SCHEMAS, TABLE_SCHEMAS
 
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
@@ -45,7 +45,7 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 
 def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(path), TABLE_SCHEMAS[table], table)
+    return conform(spark.read.parquet(path), (TABLE_SCHEMAS | LOG_SCHEMAS)[table], table)
 
 
 def default_programmes(spark: SparkSession) -> DataFrame:
