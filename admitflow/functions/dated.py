@@ -14,11 +14,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from admitflow.functions.storage import read_written
 
-_LEDGER = "report_date date, version long, folder string"
+_LEDGER = "report_date date, version long, publication string"
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -26,30 +26,27 @@ def _ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_version(rows: DataFrame, path: str) -> str:
-    """Write ``rows``, which have a report_date, where no reader looks yet; gives the folder's name."""
-    folder = uuid.uuid4().hex
-    rows.write.partitionBy("report_date").parquet(f"{path.rstrip('/')}/data/{folder}")
-    return folder
+    """Write ``rows``, which have a report_date, where no reader looks yet; gives the publication's name."""
+    publication = f"p{uuid.uuid4().hex}"
+    rows.write.partitionBy("report_date").parquet(f"{path.rstrip('/')}/data/publication={publication}")
+    return publication
 
 
 def publish_days(rows: DataFrame, path: str, days: list[date]) -> None:
     """Replace ``days`` by ``rows``; other days stay."""
-    folder, spark = write_version(rows, path), rows.sparkSession
+    publication, spark = write_version(rows, path), rows.sparkSession
     version = (_ledger(spark, path).agg(F.max("version")).first()[0] or 0) + 1
-    entries = spark.createDataFrame([(day, version, folder) for day in days], _LEDGER)
+    entries = spark.createDataFrame([(day, version, publication) for day in days], _LEDGER)
     entries.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/ledger")
 
 
 def read_days(spark: SparkSession, path: str, schema: StructType, start: date | None = None, end: date | None = None) -> DataFrame:
     """The rows of all published days, or of those from ``start`` to ``end``, with the columns of ``schema``."""
-    live = _ledger(spark, path).groupBy("report_date").agg(F.max_by("folder", "version").alias("folder"))
+    live = _ledger(spark, path).groupBy("report_date").agg(F.max_by("publication", "version").alias("publication"))
     if start is not None:
         live = live.where(F.col("report_date") >= F.lit(start.isoformat()).cast("date"))
     if end is not None:
         live = live.where(F.col("report_date") <= F.lit(end.isoformat()).cast("date"))
-    folders = [r["folder"] for r in live.select("folder").distinct().collect()]  # a publication each
-    if not folders:
-        return spark.createDataFrame([], schema)
-    written = spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/data/{f}" for f in folders])
-    written = written.withColumn("folder", F.regexp_extract("_metadata.file_path", r"/data/([0-9a-f]{32})/", 1))
-    return written.join(live, ["report_date", "folder"], "left_semi").select(*schema.names)
+    written = read_written(spark, f"{path.rstrip('/')}/data", StructType([*schema.fields, StructField("publication", StringType())]))
+    # ``live`` has a row a day. Both columns are folders, so files of other publications are not read.
+    return written.join(F.broadcast(live), ["report_date", "publication"], "left_semi").select(*schema.names)

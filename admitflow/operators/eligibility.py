@@ -38,8 +38,9 @@ def counted_applicants(applicants: DataFrame, config: ReportConfig) -> DataFrame
 def eligible_applications(applications: DataFrame, applicants: DataFrame, config: ReportConfig | None = None) -> DataFrame:
     """Applications of existing, non-admin, non-staff users, columns unchanged.
 
-    A left-semi join on user_id: only the applicant ids cross the shuffle, and
-    a user with very many applications is split by adaptive skew handling.
+    A left-semi join on user_id: of the applicants, only the ids cross the shuffle.
+    Counts that need no single application join later, with a row per user and cohort
+    (``funnel.cohort_totals``).
     """
     config = config or ReportConfig()
     return applications.select(*APPLICATION_COLUMNS).join(counted_applicants(applicants, config), "user_id", "left_semi").select(*APPLICATION_COLUMNS)

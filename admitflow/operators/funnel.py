@@ -19,20 +19,25 @@ from pyspark.sql import functions as F
 from admitflow.config import ReportConfig
 from admitflow.functions.clock import ReportClock, cutoff_of_date, first_day_before_cutoff, parse_date, ts_lit
 from admitflow.functions.rounding import pct
-from admitflow.operators.eligibility import eligible_applications, is_active, is_cancelled, is_submitted
+from admitflow.operators.eligibility import counted_applicants, eligible_applications, is_active, is_cancelled, is_submitted
 from admitflow.operators.steps import with_progress as steps_with_progress
 from admitflow.sources.tables import AdmissionsTables
 
 
-def cohort_totals(facts: DataFrame, application_counts: dict[str, Column], user_counts: dict[str, Column]) -> DataFrame:
+def cohort_totals(facts: DataFrame, application_counts: dict[str, Column], user_counts: dict[str, Column], counted: DataFrame | None = None) -> DataFrame:
     """Per cohort: applications meeting each condition, and distinct users meeting each.
 
-    ``facts`` has one row per counted application with cohort_id and user_id.
+    ``facts`` has one row per counted application with cohort_id and user_id. With
+    ``counted(user_id)`` it may hold all applications: other users are dropped once
+    each has a single row per cohort, so a user with very many applications brings few
+    rows to that join.
     """
     per_user = facts.groupBy("cohort_id", "user_id").agg(
         *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in application_counts.items()],
         *[F.bool_or(F.coalesce(c, F.lit(False))).alias(n) for n, c in user_counts.items()],
     )
+    if counted is not None:
+        per_user = per_user.join(counted, "user_id", "left_semi")
     return per_user.groupBy("cohort_id").agg(
         *[F.sum(n).cast("bigint").alias(n) for n in application_counts],
         *[F.count_if(F.col(n)).alias(n) for n in user_counts],
@@ -78,8 +83,7 @@ def lifetime_conditions(config: ReportConfig) -> dict[str, Column]:
 
 def applications_started(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
     """Counted applications per cohort created before today's and yesterday's cutoff."""
-    facts = application_facts(tables, clock.config, with_progress=False)
-    return cohort_totals(facts, started_conditions(clock), {})
+    return cohort_totals(tables.applications, started_conditions(clock), {}, counted_applicants(tables.applicants, clock.config))
 
 
 def applications_completed(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
@@ -103,14 +107,14 @@ def daily_change(tables: AdmissionsTables, clock: ReportClock) -> DataFrame:
 
 def cancelled_applicants(tables: AdmissionsTables, config: ReportConfig | None = None) -> DataFrame:
     config = config or ReportConfig()
-    facts = application_facts(tables, config, with_progress=False)
-    return cohort_totals(facts, {}, {"cancelled": is_cancelled(F.col("status"), config)})
+    cancelled = {"cancelled": is_cancelled(F.col("status"), config)}
+    return cohort_totals(tables.applications, {}, cancelled, counted_applicants(tables.applicants, config))
 
 
 def lifetime_applicants(tables: AdmissionsTables, config: ReportConfig | None = None) -> DataFrame:
     config = config or ReportConfig()
-    facts = application_facts(tables, config, with_progress=False)
-    return cohort_totals(facts, {}, {"lifetime_applicants": is_active(F.col("status"), config)})
+    active = {"lifetime_applicants": is_active(F.col("status"), config)}
+    return cohort_totals(tables.applications, {}, active, counted_applicants(tables.applicants, config))
 
 
 def lifetime_completed(tables: AdmissionsTables, config: ReportConfig | None = None) -> DataFrame:

@@ -152,6 +152,13 @@ def earlier_generations(cohorts: DataFrame, lifetime: DataFrame) -> DataFrame:
     return finished.select("cohort_id", F.col("apps").alias("earlier_applicants"), F.col("done").alias("earlier_completed"))
 
 
+def programme_cohorts(cohorts: DataFrame, programmes: DataFrame, config: ReportConfig | None = None) -> DataFrame:
+    """cohort_id, programme: the programme of highest priority of every cohort that has one and is no test product."""
+    config = config or ReportConfig()
+    named = cohorts.where(~is_test_name(F.col("cohort_name"), config.test_name_words)).select("cohort_id", "cohort_name")
+    return keyword_matches(named, programmes).groupBy("cohort_id").agg(F.min_by("programme", "priority").alias("programme"))
+
+
 def programme_conversion_trend(cohorts: DataFrame, lifetime: DataFrame, programmes: DataFrame, config: ReportConfig | None = None) -> DataFrame:
     """Each generation's conversion beside that of all earlier ones of its class, per programme.
 
@@ -159,11 +166,8 @@ def programme_conversion_trend(cohorts: DataFrame, lifetime: DataFrame, programm
     programme's keyword; the programme of highest priority counts. A ratio
     without applicants, or without an earlier generation, is NULL.
     """
-    config = config or ReportConfig()
-    named = cohorts.where(~is_test_name(F.col("cohort_name"), config.test_name_words)).select("cohort_id", "cohort_name")
-    tagged = keyword_matches(named, programmes).groupBy("cohort_id").agg(F.min_by("programme", "priority").alias("programme"))
     joined = (
-        tagged.join(cohort_lineage(cohorts), "cohort_id")
+        programme_cohorts(cohorts, programmes, config).join(cohort_lineage(cohorts), "cohort_id")
         .join(lifetime, "cohort_id", "left")
         .join(earlier_generations(cohorts, lifetime), "cohort_id", "left")
     )

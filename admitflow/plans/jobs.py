@@ -7,21 +7,23 @@ Every function takes ``(spark, folder)`` where ``folder`` holds
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.config import DEFAULT_AS_OF, ReportConfig
 from admitflow.functions.clock import ReportClock
+from admitflow.functions.dated import publish_days, read_days
 from admitflow.functions.storage import output_root
 from admitflow.operators import cohorts as cohort_ops
-from admitflow.operators import eligibility, funnel, lineage, outlook, programmes, stall, steps, waiting
+from admitflow.operators import arrivals, eligibility, erasure, funnel, lineage, outlook, programmes, stall, steps, survival, waiting
 from admitflow.plans import messages as message_plans
-from admitflow.plans import past_days
+from admitflow.plans import past_days, sent_messages
 from admitflow.plans import report as report_plans
 from admitflow.sources.tables import AdmissionsTables, read_parquet_table
 
+DEFAULT_ERASURE_CUTOFF = datetime(2023, 1, 1)
 DEFAULT_HISTORY_START = date(2024, 1, 1)
 DEFAULT_HISTORY_END = date(2024, 12, 31)
 DEFAULT_BACKFILL_START = date(2024, 5, 28)
@@ -199,8 +201,8 @@ def run_daily_cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     clock = _clock()
     path = f"{root}/daily_cohort_report"
     report = report_plans.daily_cohort_report(_tables(spark, folder), clock)
-    report_plans.write_day(report, path, clock.report_date)
-    return report_plans.read_day(spark, path, report.schema, clock.report_date)
+    publish_days(report, path, [clock.report_date])
+    return read_days(spark, path, report.schema, clock.report_date, clock.report_date)
 
 
 def run_daily_report_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,3 +312,21 @@ def run_past_day_report(spark: SparkSession, folder: str) -> DataFrame:
     """The reports of 2024 with the statuses and goals of their day."""
     logs = _log(spark, folder, "status_changes"), _log(spark, folder, "goal_periods")
     return past_days.past_day_report(_tables(spark, folder), *logs, DEFAULT_HISTORY_START, DEFAULT_HISTORY_END, f"{output_root(spark, folder)}/past_days")
+
+
+def run_completion_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.completion_survival(_tables(spark, folder), DEFAULT_AS_OF)
+
+
+def run_erase_inactive_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the applicants and forms without what identifies those inactive since 2023."""
+    return erasure.erase_inactive_applicants(_tables(spark, folder), DEFAULT_ERASURE_CUTOFF, f"{output_root(spark, folder)}/erased")
+
+
+def run_arrival_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.arrival_anomalies(_tables(spark, folder), DEFAULT_AS_OF)
+
+
+def run_sent_report_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report that the log of messages holds, as its readers saw it on its day."""
+    return sent_messages.sent_report_replay(_log(spark, folder, "report_messages"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from admitflow.functions.clock import ReportClock, date_lit, parse_date
+from admitflow.functions.dated import publish_days, read_days
 from admitflow.functions.ordering import consecutive_index
 from admitflow.functions.text import integer_text, number_text, text_or_missing
 from admitflow.operators.programmes import idle_programmes
-from admitflow.plans.report import daily_report_with_context, read_day, write_day
+from admitflow.plans.report import daily_report_with_context
 from admitflow.sources.tables import AdmissionsTables
 
 MESSAGE_SCHEMA = StructType(
@@ -109,17 +110,19 @@ def publish_report_outbox(
 ) -> DataFrame:
     """Write the day's report table and its messages; return the outbox rows of that day.
 
-    Both writes replace the day's partition, also when the day has become empty,
-    so reruns leave exactly one copy of its messages and other days untouched.
+    Each write replaces the day in one step, also when the day has become empty. A
+    stop leaves the old day or the new one, reruns leave exactly one copy of its
+    messages, and other days stay untouched.
     Messages are rendered from the report as written, so the two tables agree.
     """
     spark = tables.cohorts.sparkSession
     report, context = daily_report_with_context(tables, clock)
-    write_day(report, report_path, clock.report_date)
-    written = read_day(spark, report_path, report.schema, clock.report_date)
+    day = clock.report_date
+    publish_days(report, report_path, [day])
+    written = read_days(spark, report_path, report.schema, day, day)
     messages = daily_report_messages(tables, clock, closing_text, report=written, context=context)
-    write_day(messages, outbox_path, clock.report_date)
-    return read_day(spark, outbox_path, MESSAGE_SCHEMA, clock.report_date).orderBy("seq")
+    publish_days(messages, outbox_path, [day])
+    return read_days(spark, outbox_path, MESSAGE_SCHEMA, day, day).orderBy("seq")
 
 
 def replay_sent_report(spark: SparkSession, outbox_path: str, report_date) -> DataFrame:
@@ -129,4 +132,5 @@ def replay_sent_report(spark: SparkSession, outbox_path: str, report_date) -> Da
     application statuses are current, not historical; the outbox keeps what
     readers saw.
     """
-    return read_day(spark, outbox_path, MESSAGE_SCHEMA, parse_date(report_date)).orderBy("seq")
+    day = parse_date(report_date)
+    return read_days(spark, outbox_path, MESSAGE_SCHEMA, day, day).orderBy("seq")

@@ -7,6 +7,7 @@ compare the Spark plans with these queries.
 from __future__ import annotations
 
 from admitflow.operators.funnel_sql import (
+    AS_OF,
     NOT_TEST,
     COMPLETED,
     ELIG,
@@ -159,3 +160,61 @@ trend AS (
   WHERE {NOT_TEST}
 )
 SELECT *, round(conversion_pct - earlier_conversion_pct, 1) AS change FROM trend WHERE programme IS NOT NULL"""
+
+COMPLETION_SURVIVAL_SQL = with_ctes(ELIG, LAST) + f""", tagged AS (
+  SELECT c.cohort_id, (SELECT arg_min(p.programme, p.priority) FROM programmes p WHERE contains(c.cohort_name, p.keyword)) AS programme
+  FROM cohorts c WHERE {NOT_TEST}
+), ends AS (
+  SELECT t.programme, e.created_at, (
+    SELECT min(s.created_at) FROM step_submissions s JOIN cohort_steps st ON st.step_id = s.step_id JOIN last l ON l.cohort_id = e.cohort_id
+    WHERE s.application_id = e.application_id AND st.step_order = l.last_step AND lower(e.status) = 'submitted'
+  ) AS done_at
+  FROM elig e JOIN tagged t ON t.cohort_id = e.cohort_id WHERE t.programme IS NOT NULL AND e.created_at < {AS_OF}
+), cases AS (
+  SELECT programme, coalesce(done_at < {AS_OF}, false) AS done,
+    greatest(date_diff('microsecond', created_at, CASE WHEN done_at < {AS_OF} THEN done_at ELSE {AS_OF} END) // 86400000000, 0) AS days
+  FROM ends
+), points AS (
+  SELECT d.programme, d.days, d.completed, (SELECT count(*) FROM cases c WHERE c.programme = d.programme AND c.days >= d.days) AS at_risk
+  FROM (SELECT programme, days, count(*) AS completed FROM cases WHERE done GROUP BY ALL) d
+)
+SELECT programme, days, at_risk, completed,
+  100 * (1 - product(1 - completed / at_risk) OVER (PARTITION BY programme ORDER BY days)) AS completed_pct
+FROM points"""
+
+ERASE_INACTIVE_APPLICANTS_SQL = """WITH activity AS (
+  SELECT user_id, created_at AS at FROM applicants
+  UNION ALL SELECT user_id, created_at FROM applications
+  UNION ALL SELECT a.user_id, s.created_at FROM applications a JOIN step_submissions s ON s.application_id = a.application_id
+  UNION ALL SELECT a.user_id, f.submitted_at FROM applications a JOIN form_submissions f ON f.application_id = a.application_id
+), gone AS (
+  SELECT u.*, NOT EXISTS (SELECT 1 FROM activity x WHERE x.user_id = u.user_id AND x.at >= TIMESTAMP '2023-01-01 00:00:00') AS erased FROM applicants u
+)
+SELECT user_id, role,
+  CASE WHEN NOT erased OR email IS NULL THEN email WHEN contains(email, '@') THEN '@' || split_part(email, '@', -1) ELSE '' END AS email,
+  CASE WHEN NOT erased THEN name END AS name, created_at, erased
+FROM gone"""
+
+SENT_REPORT_REPLAY_SQL = r"""WITH ranked AS (
+  SELECT *, min(logged_at) OVER (PARTITION BY message_id) AS posted_at FROM report_messages
+), last AS (
+  SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY logged_at DESC, event_id DESC) AS place
+  FROM ranked WHERE CAST(logged_at AS DATE) = CAST(posted_at AS DATE)
+), shown AS (
+  SELECT CAST(posted_at AS DATE) AS report_date, posted_at, message_id, text, coalesce(starts_with(text, chr(10) || '*') AND contains(text, chr(10) || '>최종 전환: '), false) AS card
+  FROM last WHERE place = 1 AND action <> 'delete'
+), lines AS (SELECT *, string_split(text, chr(10)) AS l FROM shown)
+SELECT report_date, CAST(row_number() OVER (PARTITION BY report_date ORDER BY posted_at, message_id) AS INTEGER) AS seq, message_id, text,
+  CASE WHEN card THEN regexp_extract(l[2], '^\*(.*)\* \( D', 1) END AS cohort_name,
+  CASE WHEN card THEN try_cast(regexp_extract(l[2], ' D\+(\S+) /', 1) AS INTEGER) END AS days_open,
+  CASE WHEN card THEN try_cast(regexp_extract(l[2], ' D-(\S+) \)', 1) AS INTEGER) END AS days_left,
+  CASE WHEN card THEN try_cast(regexp_extract(l[3], '지원: ([^(]+)', 1) AS BIGINT) END AS started,
+  CASE WHEN card THEN try_cast(regexp_extract(l[3], 'triangle:([^)]+)', 1) AS BIGINT) END AS started_delta,
+  CASE WHEN card THEN try_cast(regexp_extract(l[3], '완료: ([^(]+)', 1) AS BIGINT) END AS completed,
+  CASE WHEN card THEN try_cast(regexp_extract(l[3], '완료: .*triangle:([^)]+)', 1) AS BIGINT) END AS completed_delta,
+  CASE WHEN card THEN try_cast(regexp_extract(l[4], '취소: (\S+)', 1) AS BIGINT) END AS cancelled,
+  CASE WHEN card THEN try_cast(regexp_extract(l[4], '이탈: (\S+)', 1) AS BIGINT) END AS stalled,
+  CASE WHEN card THEN try_cast(regexp_extract(l[5], '목표: (\S+)', 1) AS INTEGER) END AS target,
+  CASE WHEN card THEN try_cast(regexp_extract(l[6], '정원: (\S+)', 1) AS INTEGER) END AS capacity,
+  CASE WHEN card THEN try_cast(regexp_extract(l[7], '전환: ([^%]+)%', 1) AS DOUBLE) END AS conversion_pct
+FROM lines"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from admitflow.functions.clock import ReportClock
 from admitflow.plans.backfill import BACKFILL_COLUMNS, report_backfill
-from admitflow.plans.messages import publish_report_outbox, replay_sent_report
+from admitflow.functions.dated import publish_days, read_days, write_version
+from admitflow.plans.messages import MESSAGE_SCHEMA, publish_report_outbox, replay_sent_report
 from admitflow.plans.report import daily_cohort_report
 from admitflow.sources.tables import AdmissionsTables
 from admitflow.streaming.live_counts import StreamSource, live_funnel_counts
@@ -27,13 +28,14 @@ def test_outbox_reruns_keep_one_copy_per_day(spark):
     first = publish_report_outbox(tables, today, f"{out}/outbox", f"{out}/report").collect()
     second = publish_report_outbox(tables, today, f"{out}/outbox", f"{out}/report").collect()
     assert first == second and len(first) == 8
-    everything = spark.read.parquet(f"{out}/outbox")
+    everything = read_days(spark, f"{out}/outbox", MESSAGE_SCHEMA)
     per_day = {r["report_date"]: r["count"] for r in everything.groupBy("report_date").count().collect()}
     assert per_day[date(2024, 1, 20)] == 8
     assert per_day[date(2024, 1, 19)] == everything.filter(F.col("report_date") == "2024-01-19").select("seq").distinct().count()
     replay = replay_sent_report(spark, f"{out}/outbox", "2024-01-20").collect()
     assert [r["text"] for r in replay] == [r["text"] for r in first]
-    report_rows = spark.read.parquet(f"{out}/report").filter(F.col("report_date") == "2024-01-20").count()
+    report_schema = daily_cohort_report(tables, today).schema
+    report_rows = read_days(spark, f"{out}/report", report_schema).filter(F.col("report_date") == "2024-01-20").count()
     assert report_rows == 2
 
 
@@ -49,11 +51,24 @@ def test_days_without_open_cohorts_are_published_and_replace_older_ones(spark):
     assert kinds(publish_report_outbox(tables, today, *paths)).count("cohort") == 2
     corrected = replace(tables, cohorts=tables.cohorts.filter("false"))
     assert kinds(publish_report_outbox(corrected, today, *paths)) == ["idle"] * 7 + ["closing"]
-    assert spark.read.parquet(paths[1]).count() == 0
+    assert read_days(spark, paths[1], daily_cohort_report(tables, today).schema).count() == 0
     assert kinds(replay_sent_report(spark, paths[0], "2030-01-01")) == ["idle"] * 7 + ["closing"]
     assert replay_sent_report(spark, f"{out}/nothing", "2030-01-01").count() == 0
 
 
+def test_a_stop_before_the_ledger_leaves_the_old_day(spark):
+    out, day = tempfile.mkdtemp(prefix="dated-"), date(2024, 1, 2)
+    rows = lambda *values: spark.createDataFrame([(day, v) for v in values], "report_date date, value int")
+    read = lambda: sorted(r.value for r in read_days(spark, out, rows().schema, day, day).collect())
+    publish_days(rows(1, 2), out, [day])
+    write_version(rows(3), out)  # the new day is written, and then the job stops
+    assert read() == [1, 2]
+    publish_days(rows(3), out, [day])
+    assert read() == [3]
+    publish_days(rows(), out, [day])
+    assert read() == []
+
+
 def test_backfill_resumes_without_recomputing(spark, sf0001):
     tables = AdmissionsTables.from_parquet(spark, sf0001)
     out = tempfile.mkdtemp(prefix="backfill-", dir=tempfile.gettempdir())
