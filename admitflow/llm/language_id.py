@@ -14,7 +14,6 @@ byte and language, so a text costs two table lookups a byte.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +31,6 @@ LEAST_SEEN = 16
 BLOCK = 1 << 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass
 class LanguageModel:
@@ -151,7 +148,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         for batch in batches:
             best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
             texts = batch.tolist()
-            known = [k for k, t in enumerate(texts) if t and model.languages and _LETTER.search(t)]
+            known = [k for k, t in enumerate(texts) if t and model.languages and any(map(str.isalpha, t))]
             for first in range(0, len(known), 256):
                 some = known[first : first + 256]
                 bits = code_lengths(model, lookup, [texts[k].lower().encode("utf-8", "surrogatepass") for k in some])

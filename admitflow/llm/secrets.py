@@ -1,9 +1,10 @@
 """Secret scanning with a random forest that sorts out false findings.
 
 Candidates are long runs of letters and digits that no ordinary word looks
-like, and whatever is assigned to a credential's name. Each is described by its length, the changes between kinds of character,
-how much of it dictionary words cover, whether it is part of a path or address,
-and the words beside it. A random forest trained on labelled findings then
+like, whatever is assigned to a credential's name, the bodies of private keys, and
+passwords within addresses. Each is described by its length, the changes between
+kinds of character, how much of it dictionary words cover, whether it is part of a
+path or address, and the words beside it. A random forest trained on labelled findings then
 gives the chance that it is a secret.
 
 Everything runs as column expressions and Spark ML. A document's candidates
@@ -27,10 +28,15 @@ ASSIGNED = (
     rf"(?i)((?:{CREDENTIAL_WORDS})[\w.-]*+[\"']?\]?[ \t]{{0,3}}(?:={{1,3}}+>?+|:=?+)[ \t]{{0,3}}(?:(?:bearer|basic)[ \t]+)?+)"
     r"(?:\"([^\"\n]{1,200})\"|'([^'\n]{1,200})'|[\"']?([^\s\"']\S*?)(?=[.,;:)\]}>\"']{0,3}(?:\s|$)|[;&,][\w.-]{1,40}=))"
 )
+#: A private key's first line, then its body over all lines up to the last one or the text's end.
+KEY_BODY = r"(-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----)\s*([\s\S]{16,20000}?)(?=\s*(?:-----END|\z))"
+#: The user of an address, then the password.
+ADDRESS_PASSWORD = r"(://[^\s/:@]{0,60}:)([^\s/@]{1,200})@"
 #: Variables, calls and constants that stand where a value would.
 REFERENCE = r"(?i)^(\$.*|%\w+%|\{.*|<.*|\[.*|[a-z_][\w.]*[(\[].*|none|null|nil|true|false|undefined|\*+|x{3,})$"
 #: Published formats of issued keys.
 ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35})$"
+_IN_ADDRESS = r"^://[^\s/:@]*:$"
 FEATURES = ["length", "transitions", "digits", "capitals", "hexadecimal", "dictionary", "path", "credential_word", "assigned", "password", "reference"]
 REPLACEMENT = "[secret]"
 
@@ -63,9 +69,13 @@ def find_candidates(documents: DataFrame) -> DataFrame:
         part = lambda k: F.regexp_extract(match, ASSIGNED, k)
         return F.struct(F.concat(part(2), part(3), part(4)).alias("word"), part(1).alias("before"), F.lit(True).alias("whole"))
 
+    def exposed(pattern: str) -> Column:
+        part = lambda match, k: F.regexp_extract(match, pattern, k)
+        return F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), lambda x: F.struct(part(x, 2).alias("word"), part(x, 1).alias("before"), F.lit(True).alias("whole")))
+
     runs = F.get(F.transform(F.array(words), hit), F.lit(0))
     assigned = F.transform(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0)), named)
-    hits = documents.select("doc_id", F.explode(F.concat(runs, assigned)).alias("hit"))
+    hits = documents.select("doc_id", F.explode(F.concat(runs, assigned, exposed(KEY_BODY), exposed(ADDRESS_PASSWORD))).alias("hit"))
     found = F.when(F.col("hit.whole"), F.array("hit.word")).otherwise(F.regexp_extract_all("hit.word", F.lit(VALUE), F.lit(0)))
     values = hits.select("doc_id", "hit", F.explode(found).alias("value"))
     left = F.call_function("substring_index", F.col("hit.word"), F.col("value"), F.lit(1))
@@ -77,9 +87,9 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     before = F.col("context")
     places = values.select("doc_id", "value", context.alias("context"), number(path).alias("path")).select(
         "*",
-        number(F.lower("context").rlike(CREDENTIAL_WORDS)).alias("credential_word"),
-        F.when(before.rlike(":\\s+$"), 0.5).otherwise(number(before.rlike("[=:]>?\\s*[\"']?$|[=:]\\s*(?i:bearer|basic)\\s+$"))).alias("assigned"),
-        number(F.lower("context").rlike("(passw|pwd)[\\w.-]*[\"']?\\]?\\s*[=:]+>?\\s*[\"']?$")).alias("password"),
+        number(F.lower("context").rlike(f"{CREDENTIAL_WORDS}|{_IN_ADDRESS}")).alias("credential_word"),
+        F.when(before.rlike(":\\s+$"), 0.5).otherwise(number(before.rlike("[=:]>?\\s*[\"']?$|[=:]\\s*(?i:bearer|basic)\\s+$|KEY(?: BLOCK)?-----$"))).alias("assigned"),
+        number(F.lower("context").rlike(f"(passw|pwd)[\\w.-]*[\"']?\\]?\\s*[=:]+>?\\s*[\"']?$|{_IN_ADDRESS}")).alias("password"),
     )
     telling = F.struct(F.col("credential_word") + F.col("assigned"), -F.col("path"), "context")
     return places.groupBy("doc_id", "value").agg(
