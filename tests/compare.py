@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("cohorts", "applicants", "applications", "cohort_steps", "step_submissions", "form_submissions", "programmes", "report_messages")
+TABLES = ("cohorts", "applicants", "applications", "cohort_steps", "step_submissions", "form_submissions", "programmes", "report_messages", "status_changes")
 
 
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
