@@ -5,8 +5,13 @@ cut off first. The rest goes where it leaves the smallest sum, over all fill
 levels, of the squared number of partly filled windows at that level: an array
 counts the open windows of each level, and every possible level (or a new
 window) is scored at once. This keeps levels of many sizes available, so most
-rests find a window that they fill exactly. When a task has no more documents,
-its open windows are joined and cut anew, which leaves one window with padding.
+rests find a window that they fill exactly.
+
+A task keeps a limited number of open windows. Once it has that many, a rest that
+fills none exactly is cut: its front fills a window of the most crowded level, which
+lowers the sum the most, and what is left of it is placed again. When a task has no
+more documents, its open windows are joined and cut anew, which leaves one window
+with padding.
 
 Every task packs its own part of the table: there is no shuffle, and a task
 holds only its open windows.
@@ -27,29 +32,49 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 class OpenWindows:
-    """Partly filled windows by fill level; each is a list of (doc_id, start, doc_tokens, ids)."""
+    """At most ``limit`` partly filled windows by fill level; each is a list of (doc_id, start, doc_tokens, ids)."""
 
-    def __init__(self, window: int):
-        self.window = window
+    def __init__(self, window: int, limit: int = 512):
+        self.window, self.limit, self.open = window, limit, 0
         self.count = np.zeros(window + 1, np.int64)
         self.at: dict[int, list[list[tuple]]] = {}
 
-    def place(self, piece: tuple) -> list[tuple] | None:
-        """Put a piece where the squared counts grow least; gives the window back if it is full now."""
-        size = len(piece[3])
+    def level_for(self, size: int) -> int:
+        """The level, 0 for a new window, where a piece lets the squared counts grow least."""
         levels = np.arange(self.window - size + 1)
         after = np.where(levels + size < self.window, 2 * self.count[levels + size] + 1, 0)
         growth = np.where(self.count[levels] > 0, after - 2 * self.count[levels] + 1, np.iinfo(np.int64).max)
-        growth[0] = after[0]  # a new window
-        level = int(np.argmin(growth))
-        pieces = self.at[level].pop() if level else []
-        self.count[level] -= level > 0
-        pieces.append(piece)
-        if level + size == self.window:
-            return pieces
-        self.count[level + size] += 1
-        self.at.setdefault(level + size, []).append(pieces)
-        return None
+        if self.open < self.limit or size == self.window:
+            growth[0] = after[0]
+        return int(np.argmin(growth))
+
+    def _take(self, level: int) -> list[tuple]:
+        if not level:
+            return []
+        self.count[level] -= 1
+        self.open -= 1
+        return self.at[level].pop()
+
+    def place(self, piece: tuple) -> list[list[tuple]]:
+        """Put a piece where the rule wants it; gives the windows back that are full now."""
+        full = []
+        while True:
+            doc_id, start, total, ids = piece
+            level = self.level_for(len(ids))
+            if level + len(ids) == self.window:
+                return [*full, [*self._take(level), piece]]
+            too_full = self.count[self.window - len(ids) + 1 : self.window]
+            if self.open < self.limit or not too_full.any():
+                break
+            level = self.window - len(ids) + 1 + int(too_full.argmax())
+            room = self.window - level
+            full.append([*self._take(level), (doc_id, start, total, ids[:room])])
+            piece = (doc_id, start + room, total, ids[room:])
+        pieces = [*self._take(level), piece]
+        self.count[level + len(ids)] += 1
+        self.open += 1
+        self.at.setdefault(level + len(ids), []).append(pieces)
+        return full
 
     def drain(self) -> Iterator[list[tuple]]:
         """The open windows' pieces, cut anew into full windows and a last one."""
@@ -105,8 +130,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, end
                 for start in range(0, whole, window):
                     close([(doc_id, start, len(ids), ids[start : start + window])])
                 if whole < len(ids):
-                    full = open_windows.place((doc_id, whole, len(ids), ids[whole:].copy()))
-                    if full:
+                    for full in open_windows.place((doc_id, whole, len(ids), ids[whole:].copy())):
                         close(full)
                 if len(rows) >= 4096:
                     yield flush()

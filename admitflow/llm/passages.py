@@ -112,7 +112,9 @@ def _stretches(window: int):
         n = len(words) - window + 1
         runs = np.arange(len(words) - window + span)
         anchors = mix(range_hashes(words, runs, runs + window - span + 1))
-        chosen = np.arange(n) + np.lib.stride_tricks.sliding_window_view(anchors, span).argmin(1)
+        choices = np.lib.stride_tricks.sliding_window_view(anchors, span)
+        # In slices, because numpy copies what it searches.
+        chosen = np.arange(n) + np.concatenate([choices[low : low + 32768].argmin(1) for low in range(0, n, 32768)])
         inside = np.flatnonzero(owner[:n] == owner[window - 1 :])
         new = np.ones(len(inside), bool)
         new[1:] = (chosen[inside[1:]] != chosen[inside[:-1]]) | (np.diff(inside) > 1) | (owner[inside[1:]] != owner[inside[:-1]])

@@ -127,9 +127,9 @@ def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, content[end + 4 : at]
 
 
-def _decoded(block: bytes) -> str:
-    """By the character set that the headers or the page itself name near the start; else UTF-8."""
-    named = re.search(rb"(?i)charset\s*=\s*[\"']?([\w.:-]+)", block[:4096])
+def _decoded(block: bytes, record_type: str) -> str:
+    """Responses by the character set that the headers or the page itself name near the start; all else is UTF-8."""
+    named = record_type == "response" and re.search(rb"(?i)charset\s*=\s*[\"']?([\w.:-]+)", block[:4096])
     try:
         return block.decode(named[1].decode() if named else "utf-8", "replace")
     except LookupError:
@@ -148,7 +148,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                found = [(*(headers.get(k, "") for k in keys), len(block), _decoded(block), headers.get("warc-payload-digest", "")) for headers, block in parse_warc(content)]
+                found = [(*(headers.get(k, "") for k in keys), len(block), _decoded(block, headers.get("warc-type", "")), headers.get("warc-payload-digest", "")) for headers, block in parse_warc(content)]
                 yield pd.DataFrame(found, columns=names)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(rows, RECORDS)
