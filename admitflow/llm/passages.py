@@ -100,6 +100,17 @@ class SuffixAutomaton:
         return first, end
 
 
+def smallest_of_runs(values: np.ndarray, span: int) -> np.ndarray:
+    """Where the smallest of each ``span`` neighbouring values lies, the first of equals; runs double from step to step."""
+    best, width = np.arange(len(values)), 1
+    while width < span:
+        step = min(width, span - width)
+        left, right = best[:-step], best[step:]
+        best = np.where(values[left] <= values[right], left, right)
+        width += step
+    return best
+
+
 def _stretches(window: int):
     span = window - min(ANCHOR, window) + 1  # anchors that a window has to choose from
 
@@ -112,9 +123,7 @@ def _stretches(window: int):
         n = len(words) - window + 1
         runs = np.arange(len(words) - window + span)
         anchors = mix(range_hashes(words, runs, runs + window - span + 1))
-        choices = np.lib.stride_tricks.sliding_window_view(anchors, span)
-        # In slices, because numpy copies what it searches.
-        chosen = np.arange(n) + np.concatenate([choices[low : low + 32768].argmin(1) for low in range(0, n, 32768)])
+        chosen = smallest_of_runs(anchors, span)
         inside = np.flatnonzero(owner[:n] == owner[window - 1 :])
         new = np.ones(len(inside), bool)
         new[1:] = (chosen[inside[1:]] != chosen[inside[:-1]]) | (np.diff(inside) > 1) | (owner[inside[1:]] != owner[inside[:-1]])
