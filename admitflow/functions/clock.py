@@ -81,11 +81,6 @@ def cutoff_for(day: date, config: ReportConfig) -> datetime:
     return datetime.combine(day, time()) + timedelta(hours=config.cutoff_hour_utc)
 
 
-def cutoff_of_date(day: Column, config: ReportConfig) -> Column:
-    """Per-row cutoff for a DATE column: that day at the cutoff hour (UTC)."""
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(config.cutoff_hour_utc))
-
-
 def first_day_before_cutoff(ts: Column, config: ReportConfig) -> Column:
     """The first report date whose cutoff is strictly after ``ts``.
 

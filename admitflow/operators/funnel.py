@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.config import ReportConfig
-from admitflow.functions.clock import ReportClock, cutoff_of_date, first_day_before_cutoff, parse_date, ts_lit
+from admitflow.functions.clock import ReportClock, first_day_before_cutoff, parse_date, ts_lit
 from admitflow.functions.rounding import pct
 from admitflow.operators.eligibility import counted_applicants, eligible_applications, is_active, is_cancelled, is_submitted
 from admitflow.operators.steps import with_progress as steps_with_progress
@@ -178,21 +178,28 @@ def _closed_windows(cohorts: DataFrame) -> DataFrame:
     )
 
 
+def daily_arrivals(facts: DataFrame, config: ReportConfig) -> DataFrame:
+    """cohort_id, day, started, completed: applications and completing users by the first report date that counts them.
+
+    Both are counted before anything is joined by cohort, so the largest cohort brings
+    no more rows to those joins than it has days.
+    """
+    done = F.when(is_submitted(F.col("status"), config), F.col("final_at"))
+    events = F.array(F.struct(F.lit("started").alias("kind"), F.col("application_id").alias("key"), F.col("created_at").alias("at")), F.struct(F.lit("completed").alias("kind"), F.col("user_id").alias("key"), done.alias("at")))
+    first = facts.select("cohort_id", F.explode(events).alias("event")).where("event.at IS NOT NULL").groupBy("cohort_id", "event.kind", "event.key").agg(F.min("event.at").alias("at"))
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("started", "completed")]
+    return first.groupBy("cohort_id", first_day_before_cutoff(F.col("at"), config).alias("day")).agg(*counts)
+
+
 def cohort_close_report(tables: AdmissionsTables, config: ReportConfig | None = None) -> DataFrame:
     """Each cohort's funnel at the cutoff of the first report after its window closed."""
     config = config or ReportConfig()
     windows = _closed_windows(tables.cohorts).select(
         "cohort_id",
         F.to_date("apply_end").alias("close_date"),
-        cutoff_of_date(F.date_add(F.to_date("apply_end"), 1), config).alias("__close_cutoff"),
-    )
-    facts = application_facts(tables, config).join(windows.select("cohort_id", "__close_cutoff"), "cohort_id")
-    totals = cohort_totals(
-        facts,
-        {"started": F.col("created_at") < F.col("__close_cutoff")},
-        {"completed": is_submitted(F.col("status"), config) & (F.col("final_at") < F.col("__close_cutoff"))},
     )
-    joined = windows.join(totals, "cohort_id", "left")
+    arrived = daily_arrivals(application_facts(tables, config), config).join(windows, "cohort_id").where(F.col("day") <= F.date_add("close_date", 1))
+    joined = windows.join(arrived.groupBy("cohort_id").agg(F.sum("started").alias("started"), F.sum("completed").alias("completed")), "cohort_id", "left")
     started = F.coalesce(F.col("started"), F.lit(0)).cast("bigint")
     completed = F.coalesce(F.col("completed"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -222,27 +229,16 @@ def funnel_daily_history(tables: AdmissionsTables, end_date: date | str = date(2
     grid = grid_bounds.select(
         "cohort_id", "grid_start", "grid_end", F.explode(F.sequence("grid_start", "grid_end")).alias("report_date")
     )
-    facts = application_facts(tables, config)
-    first_done = (
-        facts.filter(is_submitted(F.col("status"), config) & F.col("final_at").isNotNull())
-        .groupBy("cohort_id", "user_id")
-        .agg(F.min("final_at").alias("__at"))
+    arrived = (
+        daily_arrivals(application_facts(tables, config), config)
+        .join(grid_bounds, "cohort_id")
+        .withColumn("report_date", F.greatest("day", "grid_start"))
+        .filter(F.col("report_date") <= F.col("grid_end"))
+        .groupBy("cohort_id", "report_date")
+        .agg(F.sum("started").alias("__started"), F.sum("completed").alias("__completed"))
     )
-
-    def arrivals(rows: DataFrame, ts: str, name: str) -> DataFrame:
-        day = F.greatest(first_day_before_cutoff(F.col(ts), config), F.col("grid_start"))
-        return (
-            rows.join(grid_bounds, "cohort_id")
-            .withColumn("report_date", day)
-            .filter(F.col("report_date") <= F.col("grid_end"))
-            .groupBy("cohort_id", "report_date")
-            .agg(F.count(F.lit(1)).alias(name))
-        )
-
-    started = arrivals(facts.select("cohort_id", "created_at"), "created_at", "__started")
-    completed = arrivals(first_done, "__at", "__completed")
     running = Window.partitionBy("cohort_id").orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    daily = grid.join(started, ["cohort_id", "report_date"], "left").join(completed, ["cohort_id", "report_date"], "left")
+    daily = grid.join(arrived, ["cohort_id", "report_date"], "left")
     return daily.select(
         "cohort_id",
         "report_date",
