@@ -32,12 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.llm.near_duplicates import group_sizes, whole_groups
-from admitflow.llm.shingles import BLOCK_BYTES, hash_words, mix, range_hashes
+from admitflow.llm.shingles import hash_words, mix, range_hashes
 
 #: Words of an anchor.
 ANCHOR = 8
 #: Stretches of one anchor that meet in a part, and stretches of an automaton.
-PART, SHARD = 1000, 2000
+PART, SHARD = 1000, 1000
+#: Bytes of text hashed at once, and rows whose results a task holds at once.
+BLOCK_BYTES, ROWS = 1 << 20, 500
 
 
 class SuffixAutomaton:
@@ -149,9 +151,15 @@ def _stretches(window: int):
     return rows
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for low in range(0, len(batch), ROWS):
+            yield batch.iloc[low : low + ROWS]
+
+
 def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The words of the wanted stretches."""
-    for batch in batches:
+    for batch in _slices(batches):
         out = []
         for text, wanted in zip(batch["text"], batch["wanted"]):
             words = text.encode("utf-8", "surrogatepass").split()  # bytes split at ASCII white space alone
@@ -161,7 +169,7 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _windows(window: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             out = []
             for anchor, part, n, text in zip(batch["anchor"], batch["part"], batch["n"], batch["words"]):
                 words = text.split()
@@ -192,7 +200,7 @@ def _matches(window: int):
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _slices(batches):
         out = []
         for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
             words, kept, merged = (text or "").encode("utf-8", "surrogatepass").split(), [], []
