@@ -15,11 +15,13 @@ cohort steps are static tables. Two streaming queries do the work:
 Both queries keep their progress and state in checkpoint folders, so a
 restart resumes without losing or double counting rows, and repeated or late
 rows change nothing. The state needed for exact all-time distinct counts grows
-with the data; at scale it belongs in the RocksDB state store.
+with the data, so both queries keep it in RocksDB, on the executors' disks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,18 @@ from admitflow.sources.schemas import APPLICATIONS, STEP_SUBMISSIONS
 from admitflow.sources.tables import read_parquet_table
 
 MEASURES = ("applications", "applicants", "completed_users")
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; the session's own choice returns afterwards."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 @dataclass(frozen=True)
@@ -130,25 +144,29 @@ def start_live_funnel_counts(
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
-    completions = trigger(
+    completions_writer = trigger(
         completions_stream(spark, applications, submissions, applicants, cohort_steps, config)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", paths.checkpoint("completions"))
         .option("path", paths.completions)
-    ).start()
+    )
+    with rocksdb_state(spark):
+        completions = completions_writer.start()
     if available_now:
         completions.awaitTermination()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         pivot_counts(batch).write.mode("overwrite").parquet(paths.counts)
 
-    counts = trigger(
+    counts_writer = trigger(
         measure_stream(spark, applications, applicants, paths.completions, config)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", paths.checkpoint("counts"))
         .foreachBatch(publish)
-    ).start()
+    )
+    with rocksdb_state(spark):
+        counts = counts_writer.start()
     if available_now:
         counts.awaitTermination()
     return completions, counts
