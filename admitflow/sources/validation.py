@@ -8,7 +8,7 @@ those joins runs once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.sources.schemas import TABLE_KEYS
@@ -32,50 +32,57 @@ def _count_row(table: str, rule: str, violations) -> DataFrame:
     )
 
 
-def _key_rules(df: DataFrame, table: str, key: str) -> list[DataFrame]:
-    null_key = df.groupBy().agg(F.count_if(F.col(key).isNull()).alias("violations"))
-    per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    dup = per_key.groupBy().agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-    return [_count_row(table, "null_key", null_key), _count_row(table, "duplicate_key", dup)]
+def _key_and_row_rules(df: DataFrame, table: str, key: str | None) -> DataFrame:
+    """Null keys, duplicate keys and repeated rows, from one pass over the table.
 
+    Equal rows have equal keys, so only the key and a 128-bit digest of each row
+    are shuffled. The digest covers which columns are null, as the hash itself skips nulls.
+    """
+    cells = [F.col(f"`{c}`") for c in df.columns]
+    cells += [c.isNull() for c in cells]
+    key_column = F.lit(None).cast("long") if key is None else F.col(key)
+    digests = df.select(key_column.alias("key"), F.xxhash64(*cells).alias("first"), F.xxhash64(F.lit("second"), *cells).alias("second"))
+    rows = digests.groupBy("key", "first", "second").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    violations = {"repeated_row": total("repeated")}
+    if key is None:
+        keys = rows.select((F.col("n") - 1).alias("repeated"))
+    else:
+        keys = rows.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeated"))
+        violations["null_key"] = total(F.when(F.col("key").isNull(), F.col("n")))
+        violations["duplicate_key"] = total(F.when(F.col("key").isNotNull() & (F.col("n") > 1), F.col("n")))
+    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), n.cast("bigint").alias("violations")) for rule, n in violations.items()])
+    return keys.agg(rules.alias("rules")).select(F.lit(table).alias("table_name"), F.inline("rules"))
 
-def _repeated_rows(df: DataFrame, table: str) -> DataFrame:
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return _count_row(table, "repeated_row", per_row.groupBy().agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations")))
+
+def _broken(rows: DataFrame, columns: list[str], rules: dict[str, Column]) -> DataFrame:
+    """A row per rule that a row breaks, with the rule's name beside the given columns."""
+    names = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in rules.items()]))
+    return rows.select(*columns, F.explode(names).alias("rule"))
 
 
 def referential_violations(tables: AdmissionsTables) -> dict[str, DataFrame]:
-    """Per table, its rows breaking a referential rule, with a ``rule`` column."""
-    cohort_ids = tables.cohorts.select("cohort_id").distinct()
-    user_ids = tables.applicants.select("user_id").distinct()
-    apps = tables.applications.select("application_id", F.col("cohort_id").alias("__app_cohort")).dropDuplicates(["application_id"])
-    steps = tables.cohort_steps.select("step_id", F.col("cohort_id").alias("__step_cohort")).dropDuplicates(["step_id"])
-
-    applications = tables.applications.join(cohort_ids, "cohort_id", "left_anti").withColumn("rule", F.lit("dangling_cohort")).unionByName(
-        tables.applications.filter(F.col("user_id").isNotNull()).join(user_ids, "user_id", "left_anti").withColumn("rule", F.lit("dangling_user"))
-    )
-    cohort_steps = tables.cohort_steps.join(cohort_ids, "cohort_id", "left_anti").withColumn("rule", F.lit("dangling_cohort"))
-    subs = tables.step_submissions
-    cross = (
-        subs.join(steps, "step_id")
-        .join(apps, "application_id")
-        .filter(F.col("__step_cohort") != F.col("__app_cohort"))
-        .select(*subs.columns)
-        .withColumn("rule", F.lit("cross_cohort_step"))
-    )
-    step_submissions = (
-        subs.join(apps.select("application_id"), "application_id", "left_anti").withColumn("rule", F.lit("dangling_application"))
-        .unionByName(subs.join(steps.select("step_id"), "step_id", "left_anti").withColumn("rule", F.lit("dangling_step")))
-        .unionByName(cross)
-    )
-    forms = tables.form_submissions.join(apps.select("application_id"), "application_id", "left_anti").withColumn(
-        "rule", F.lit("dangling_application")
-    )
+    """Per table, its rows breaking a referential rule, with a ``rule`` column; each table is read once for all its rules."""
+    cohorts = tables.cohorts.select("cohort_id", F.lit(True).alias("__cohort")).distinct()
+    users = tables.applicants.select("user_id", F.lit(True).alias("__user")).distinct()
+    apps = tables.applications.select("application_id", F.lit(True).alias("__app"), F.col("cohort_id").alias("__app_cohort")).dropDuplicates(["application_id"])
+    steps = tables.cohort_steps.select("step_id", F.lit(True).alias("__step"), F.col("cohort_id").alias("__step_cohort")).dropDuplicates(["step_id"])
+    missing = {name: F.col(f"__{name}").isNull() for name in ("cohort", "user", "app", "step")}
+
+    applications = tables.applications.join(cohorts, "cohort_id", "left").join(users, "user_id", "left")
+    submissions = tables.step_submissions.join(steps, "step_id", "left").join(apps, "application_id", "left")
     return {
-        "applications": applications,
-        "cohort_steps": cohort_steps,
-        "step_submissions": step_submissions,
-        "form_submissions": forms,
+        "applications": _broken(applications, tables.applications.columns, {
+            "dangling_cohort": missing["cohort"],
+            "dangling_user": F.col("user_id").isNotNull() & missing["user"],
+        }),
+        "cohort_steps": _broken(tables.cohort_steps.join(cohorts, "cohort_id", "left"), tables.cohort_steps.columns, {"dangling_cohort": missing["cohort"]}),
+        "step_submissions": _broken(submissions, tables.step_submissions.columns, {
+            "dangling_application": missing["app"],
+            "dangling_step": missing["step"],
+            "cross_cohort_step": F.col("__step_cohort") != F.col("__app_cohort"),
+        }),
+        "form_submissions": _broken(tables.form_submissions.join(apps, "application_id", "left"), tables.form_submissions.columns, {"dangling_application": missing["app"]}),
     }
 
 
@@ -94,10 +101,8 @@ def validate_admissions_tables(tables: AdmissionsTables, quarantine_folder: str)
     spark = tables.cohorts.sparkSession
     frames = tables.as_dict()
     parts: list[DataFrame] = []
-    for table in KEYED_TABLES:
-        parts.extend(_key_rules(frames[table], table, TABLE_KEYS[table]))
     for table in CHECKED_TABLES:
-        parts.append(_repeated_rows(frames[table], table))
+        parts.append(_key_and_row_rules(frames[table], table, TABLE_KEYS[table] if table in KEYED_TABLES else None))
     cohorts = tables.cohorts
     names = cohorts.filter(F.col("cohort_name").isNotNull()).groupBy(F.lower("cohort_name")).agg(F.count(F.lit(1)).alias("n"))
     parts.append(_count_row("cohorts", "duplicate_cohort_name", names.groupBy().agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))))
