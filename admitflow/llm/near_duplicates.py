@@ -18,8 +18,13 @@
    similarity of the full sets decides. A bucket reports one link per document
    at most, never its pairs.
 
-A bucket with more than ``CELL`` members is split into blocks and every pair of
-blocks is a group of its own, so no group in a task grows with the data.
+A bucket with more than ``CELL`` members mostly holds one large cluster. There a
+few members serve as pivots: every member is first compared with the pivot most
+like it, and what this links is merged. Then the bucket's largest merged group is
+not compared within itself any more, only with the members outside it, and a
+bucket that holds one group is done. Members are dealt to blocks and pairs of
+blocks meet, so no group in a task grows with the data. The work grows with the
+square of the members outside the largest group, not with that of the cluster.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.functions.storage import ensure_checkpoint_dir
@@ -38,6 +43,8 @@ from admitflow.llm.shingles import mix, shingle_sets
 
 #: Most members of a block; a group in a task holds two blocks at most.
 CELL = 512
+#: Pivots of a large bucket, on average.
+PIVOTS = 16
 #: Signature pairs compared at once.
 PAIRS = 1 << 17
 
@@ -172,6 +179,31 @@ def _active(symbols: int, threshold: int, bounds: np.ndarray):
     return rows
 
 
+def _nearest_pivots(symbols: int, threshold: int):
+    """Each member's most similar pivot within the threshold; a pivot is paired with every pivot of smaller id."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(batches, CELL_COLUMNS):
+            signature = np.frombuffer(b"".join(frame["signature"]), np.uint16).reshape(-1, symbols)
+            ids, is_pivot, begin, out = frame["doc_id"].to_numpy(), frame["is_pivot"].to_numpy(bool), 0, []
+            for size in group_sizes(frame, CELL_COLUMNS):
+                own, chosen = slice(begin, begin + size), begin + np.flatnonzero(is_pivot[begin : begin + size])
+                begin += size
+                if not len(chosen):
+                    continue
+                differ = np.stack([(signature[own] != signature[p]).sum(1) for p in chosen], 1)
+                near = (differ <= threshold) & (ids[chosen] != ids[own][:, None])
+                near &= ~is_pivot[own][:, None] | (ids[chosen] < ids[own][:, None])
+                best = np.where(near, differ, symbols + 1)
+                near &= is_pivot[own][:, None] | (np.arange(len(chosen)) == best.argmin(1)[:, None])
+                member, pivot = np.nonzero(near)
+                out.append(pd.DataFrame({"doc_id": ids[own][member], "pivot": ids[chosen][pivot], "differ": differ[member, pivot], "is_pivot": is_pivot[own][member]}))
+            if out:
+                yield pd.concat(out)
+
+    return rows
+
+
 def overlaps(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sizes of the intersections of all pairs of sets, which lie end to end in ``values``."""
     shared, column, times = np.unique(values, return_inverse=True, return_counts=True)
@@ -222,6 +254,46 @@ def _links(width: int, percent: int):
     return rows
 
 
+def _blocks(count: Column) -> Column:
+    return F.ceil(count / CELL).cast("int")
+
+
+def _with_pivots(large: DataFrame) -> DataFrame:
+    """Members of large buckets in blocks; the pivots are in every block.
+
+    They are the members with the smallest hashes, so the buckets of one cluster share them.
+    """
+    blocks = _blocks(F.col("members"))
+    is_pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.lit(1 << 30)) * F.col("members") < PIVOTS << 30
+    own = F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    placed = large.withColumn("is_pivot", is_pivot).withColumn("block", F.explode(F.when(F.col("is_pivot"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)))
+    return placed.select("key", F.col("block").alias("low_block"), F.col("block").alias("high_block"), "doc_id", "is_pivot")
+
+
+def _pivot_cells(nearest: DataFrame) -> DataFrame:
+    """Cells of a pivot and up to about ``CELL`` documents most like it over all buckets."""
+    members = nearest.where("NOT is_pivot").groupBy("doc_id").agg(F.min_by("pivot", F.struct("differ", "pivot")).alias("pivot"))
+    pairs = members.unionByName(nearest.where("is_pivot").select("doc_id", "pivot")).distinct().checkpoint()
+    sizes = pairs.groupBy("pivot").agg(_blocks(F.count(F.lit(1))).alias("blocks"))
+    placed = pairs.join(sizes, "pivot").select("pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id")
+    pivots = sizes.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("pivot").alias("doc_id"))
+    return placed.unionByName(pivots).select(F.col("pivot").alias("key"), F.col("block").alias("low_block"), F.col("block").alias("high_block"), "doc_id")
+
+
+def _open_cells(large: DataFrame, merged: DataFrame) -> DataFrame:
+    """Pairs of blocks of large buckets whose members are not all merged; the largest group of a bucket never meets itself."""
+    grouped = large.join(merged, "doc_id", "left").select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("group"))
+    sizes = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside"))
+    outer, inner = _blocks(F.col("outside")), _blocks(F.col("inside"))
+    hashed = F.xxhash64("doc_id")
+    is_inner = F.col("group") == F.col("main")
+    block = F.when(is_inner, outer + F.pmod(hashed, inner)).otherwise(F.pmod(hashed, outer)).cast("int")
+    met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    placed = grouped.join(sizes.where("outside > 0"), "key").select("key", "doc_id", block.alias("block"), F.explode(met).alias("other"))
+    return placed.select("key", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block"), "block", "doc_id")
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, symbols: int = 48) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -246,18 +318,24 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     rep_signatures = classes.select(F.col("rep").alias("doc_id"), "signature")
     keys = rep_signatures.mapInPandas(_bucket_keys(symbols, bounds), "key long, doc_id long")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
-    blocks = F.ceil(F.col("members") / CELL).cast("int")
-    members = (
-        keys.join(shared, "key")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block"), "block", "doc_id")
+    members = keys.join(shared, "key").checkpoint()
+    large = members.where(F.col("members") > CELL)
+
+    def gathered(cells: DataFrame) -> DataFrame:
+        return cells.repartition(*CELL_COLUMNS).sortWithinPartitions(*CELL_COLUMNS)
+
+    def linked(cells: DataFrame) -> DataFrame:
+        return gathered(cells.join(texts, "doc_id")).mapInPandas(_links(width, percent), "a long, b long")
+
+    nearest = gathered(_with_pivots(large).join(rep_signatures, "doc_id")).mapInPandas(
+        _nearest_pivots(symbols, threshold), "doc_id long, pivot long, differ int, is_pivot boolean"
     )
-    cells = members.join(rep_signatures, "doc_id").repartition(*CELL_COLUMNS).sortWithinPartitions(*CELL_COLUMNS)
+    merged = linked(_pivot_cells(nearest.checkpoint())).checkpoint()
+    cells = members.where(F.col("members") <= CELL).select("key", *[F.lit(0).alias(c) for c in ("low_block", "high_block", "block")], "doc_id")
+    cells = cells.unionByName(_open_cells(large, connected_components(merged)))
     cell_schema = "key long, low_block int, high_block int, doc_id long"
-    active = cells.mapInPandas(_active(symbols, threshold, bounds), cell_schema).checkpoint()
-    meeting = active.join(texts, "doc_id").repartition(*CELL_COLUMNS).sortWithinPartitions(*CELL_COLUMNS)
-    links = meeting.mapInPandas(_links(width, percent), "a long, b long")
+    active = gathered(cells.join(rep_signatures, "doc_id")).mapInPandas(_active(symbols, threshold, bounds), cell_schema).checkpoint()
+    links = linked(active).unionByName(merged)
 
     components = connected_components(links).select(F.col("doc_id").alias("rep"), F.col("component_id").alias("found"))
     class_of = classes.select("set_hash", "n_shingles", "rep").join(components, "rep", "left")

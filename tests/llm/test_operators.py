@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from admitflow.functions.storage import ensure_checkpoint_dir
+from admitflow.llm import near_duplicates
 from admitflow.llm.language_id import fit_language_model, identify_languages
 from admitflow.llm.near_duplicates import near_duplicate_groups
 from admitflow.llm.nearest import fit_partitions, nearest_neighbours
@@ -88,14 +89,17 @@ def shingles(text: str | None, width: int) -> set:
     return {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("cell", [near_duplicates.CELL, 8])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, cell):
+    """With cells of 8 documents, clusters are merged around pivots first."""
+    monkeypatch.setattr(near_duplicates, "CELL", cell)
     ensure_checkpoint_dir(spark)
     texts = [*ODD, "A B", "a b", "b a"]
     for size in (8, 40, 300):
-        for _ in range(6):
+        for k in range(6):
             base = prose(size).split()
             texts.append(" ".join(base))
-            for changes in (0, 1, 1, 2, size // 40, size // 15):
+            for changes in (0, 1, 1, 2, size // 40, size // 15) * (1 if k else 8):
                 copy = list(base)
                 for _ in range(changes):
                     copy[RANDOM.randrange(size)] = RANDOM.choice(WORDS)
