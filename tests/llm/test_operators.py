@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import tempfile
+import time
 import zlib
 
 import numpy as np
@@ -238,6 +239,23 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert min(r.score for r in score_toxicity(table, model).collect()) > 0.7
 
 
+def test_long_runs_of_spaced_letters_take_seconds_and_tasks_do_not_matter(spark):
+    """'gronk' stands for an insult."""
+    docs = [(k, f"{prose(20)} {'gronk' if k % 9 == 0 else ''} {prose(20)}") for k in range(360)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 9 == 0)) for k in range(360)], "doc_id long, toxic int")
+    model = fit_toxicity_model(table, labels)
+    assert fit_toxicity_model(table.repartition(3), labels.repartition(5)).letters.known == model.letters.known
+    sampled = fit_toxicity_model(table, labels, max_documents=100)  # all 40 toxic documents, and some 50 others
+    run = " ".join(RANDOM.choices("abcdeilmnorstu1", k=100_000))
+    test = spark.createDataFrame([(0, run), (1, f"{run} g r 0 n k"), (2, "a gronk"), (3, prose(30))], table.schema)
+    begin = time.monotonic()
+    for fitted in (model, sampled):
+        score = {r.doc_id: r.score for r in score_toxicity(test, fitted).collect()}
+        assert score[0] < 0.3 < 0.7 < min(score[1], score[2]) and score[3] < 0.3
+    assert time.monotonic() - begin < 60
+
+
 def test_warc_derivatives_survive_a_round_trip(spark):
     page = "<title>T &amp; t</title><script>x</script><p>One <b>two\r\n\r\nWARC/1.1\r\n<a href='/z'>é</a>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX: y", page), ("<urn:uuid:2>", None, None, None, None), (None, "u", "d", "h", "b")]
