@@ -1,9 +1,11 @@
 """The history of every application's status, kept from successive snapshots.
 
-Each snapshot leaves a folder with the applications that changed since the one
-before, and then a row in a small ledger. Only folders in the ledger are read, so
-a load that stopped half-way has no effect and is simply run again. Nothing
-written earlier is altered: a status ends where the next change begins.
+Each snapshot leaves a folder with its own rows and the applications that changed
+since the one before, and then a row in a small ledger. Only folders in the ledger
+are read, so a load that stopped half-way has no effect and is simply run again.
+Nothing written earlier is altered: a status ends where the next change begins.
+A load reads the latest snapshot alone, however long the history is; the ``current``
+folders of earlier ones are not read again and may be deleted.
 """
 
 from __future__ import annotations
@@ -17,13 +19,10 @@ from pyspark.sql import functions as F
 from admitflow.functions.storage import read_written
 
 _LEDGER = "snapshot_at timestamp_ntz, folder string"
+_CURRENT = "application_id bigint, status string, present boolean"
 _CHANGES = "application_id bigint, status string, present boolean, snapshot_at timestamp_ntz"
 
 
-def _changes(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(_CHANGES).parquet(*folders) if folders else spark.createDataFrame([], _CHANGES)
-
-
 def load_status_snapshot(snapshot: DataFrame, taken_at: datetime, path: str) -> None:
     """Take ``snapshot(application_id, status)``, one row per application, into the history under ``path``.
 
@@ -37,14 +36,18 @@ def load_status_snapshot(snapshot: DataFrame, taken_at: datetime, path: str) ->
         return
     if loaded and taken_at < max(loaded):
         raise ValueError(f"snapshots are loaded in time order, and {max(loaded)} is there already")
-    known = _changes(spark, list(loaded.values())).groupBy("application_id").agg(
-        F.max_by(F.struct("status", "present"), "snapshot_at").alias("last")
-    )
-    now = snapshot.select("application_id", F.lower("status").alias("status"), F.lit(True).alias("present"))
-    present, was_present = F.coalesce("present", F.lit(False)), F.coalesce("last.present", F.lit(False))
-    changed = now.join(known, "application_id", "full").where((present != was_present) | ~F.col("status").eqNullSafe(F.col("last.status")))
-    folder = f"{path}/changes/{uuid.uuid4().hex}"
-    changed.select("application_id", "status", present.alias("present"), F.lit(taken_at.isoformat(" ")).cast("timestamp_ntz").alias("snapshot_at")).write.parquet(folder)
+    folder = f"{path}/snapshots/{uuid.uuid4().hex}"
+    snapshot.select("application_id", F.lower("status").alias("status"), F.lit(True).alias("present")).write.parquet(f"{folder}/current")
+    now = spark.read.schema(_CURRENT).parquet(f"{folder}/current")
+    if loaded:
+        last = spark.read.schema(_CURRENT).parquet(f"{loaded[max(loaded)]}/current")
+    else:
+        last = spark.createDataFrame([], _CURRENT)
+    last = last.select("application_id", F.col("status").alias("last_status"), F.col("present").alias("was_present"))
+    same = F.col("present") & F.col("was_present") & F.col("status").eqNullSafe(F.col("last_status"))
+    changed = now.join(last, "application_id", "full").where(~F.coalesce(same, F.lit(False)))
+    at = F.lit(taken_at.isoformat(" ")).cast("timestamp_ntz").alias("snapshot_at")
+    changed.select("application_id", "status", F.coalesce("present", F.lit(False)).alias("present"), at).write.parquet(f"{folder}/changes")
     spark.createDataFrame([(taken_at, folder)], _LEDGER).coalesce(1).write.mode("append").parquet(f"{path}/ledger")
 
 
@@ -53,7 +56,8 @@ def status_history(spark: SparkSession, path: str) -> DataFrame:
 
     ``valid_to`` is the first snapshot after the run, NULL while the status still holds.
     """
-    folders = [r["folder"] for r in read_written(spark, f"{path}/ledger", _LEDGER).collect()]
+    folders = [f"{r['folder']}/changes" for r in read_written(spark, f"{path}/ledger", _LEDGER).collect()]
     following = F.lead("snapshot_at").over(Window.partitionBy("application_id").orderBy("snapshot_at"))
-    history = _changes(spark, folders).withColumn("valid_to", following).where("present")
+    changes = spark.read.schema(_CHANGES).parquet(*folders) if folders else spark.createDataFrame([], _CHANGES)
+    history = changes.withColumn("valid_to", following).where("present")
     return history.select("application_id", "status", F.col("snapshot_at").alias("valid_from"), "valid_to")

@@ -19,7 +19,7 @@ def test_snapshots_are_taken_in_once_and_in_order(spark, scratch_dir):
     load_status_snapshot(rows((1, "submitted"), (2, None)), DAYS[1], path)
     load_status_snapshot(rows((1, "cancelled")), DAYS[1], path)  # already loaded
     # What a load leaves that stopped before its ledger row.
-    rows((9, "applying")).write.parquet(f"{path}/changes/stopped")
+    rows((9, "applying")).write.parquet(f"{path}/snapshots/stopped/changes")
     load_status_snapshot(rows((1, "submitted"), (2, "applying"), (3, "applying")), DAYS[2], path)
     assert {tuple(r) for r in status_history(spark, path).collect()} == {
         (1, "applying", DAYS[0], DAYS[1]), (1, "submitted", DAYS[1], None),
