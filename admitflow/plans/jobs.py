@@ -17,7 +17,7 @@ from admitflow.functions.clock import ReportClock
 from admitflow.functions.dated import publish_days, read_days
 from admitflow.functions.storage import output_root
 from admitflow.operators import cohorts as cohort_ops
-from admitflow.operators import arrivals, eligibility, erasure, funnel, lineage, outlook, programmes, stall, steps, survival, waiting
+from admitflow.operators import arrivals, eligibility, erasure, funnel, lineage, open_windows, outlook, programmes, stall, steps, survival, waiting
 from admitflow.plans import messages as message_plans
 from admitflow.plans import past_days, sent_messages
 from admitflow.plans import report as report_plans
@@ -327,6 +327,11 @@ def run_arrival_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.arrival_anomalies(_tables(spark, folder), DEFAULT_AS_OF)
 
 
+def run_open_window_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return open_windows.open_window_peaks(t.cohorts, t.programmes)
+
+
 def run_sent_report_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Every report that the log of messages holds, as its readers saw it on its day."""
     return sent_messages.sent_report_replay(_log(spark, folder, "report_messages"))

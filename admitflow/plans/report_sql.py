@@ -182,6 +182,21 @@ SELECT programme, days, at_risk, completed,
   100 * (1 - product(1 - completed / at_risk) OVER (PARTITION BY programme ORDER BY days)) AS completed_pct
 FROM points"""
 
+OPEN_WINDOW_PEAKS_SQL = f"""WITH windows AS (
+  SELECT (SELECT arg_min(p.programme, p.priority) FROM programmes p WHERE contains(c.cohort_name, p.keyword)) AS programme,
+    CAST(apply_start + INTERVAL 9 HOUR AS DATE) AS opens, CAST(apply_end + INTERVAL 9 HOUR AS DATE) AS closes
+  FROM cohorts c WHERE apply_start <= apply_end AND {NOT_TEST}
+), days AS (
+  SELECT programme, day, count(*) AS n
+  FROM (SELECT programme, unnest(generate_series(opens, closes, INTERVAL 1 DAY))::DATE AS day FROM windows WHERE programme IS NOT NULL) GROUP BY ALL
+), top AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY programme ORDER BY day) AS INTEGER) AS stretch
+  FROM (SELECT *, max(n) OVER (PARTITION BY programme) AS most FROM days) WHERE n = most
+), stretches AS (SELECT programme, n, min(day) AS first_day, max(day) AS last_day, count(*) AS length FROM top GROUP BY programme, n, stretch)
+SELECT programme, (SELECT count(*) FROM windows w WHERE w.programme = s.programme) AS cohorts, n AS peak_open,
+  min(first_day) AS first_day, arg_min(last_day, first_day) AS last_day, CAST(sum(length) AS BIGINT) AS peak_days
+FROM stretches s GROUP BY programme, n"""
+
 ERASE_INACTIVE_APPLICANTS_SQL = """WITH activity AS (
   SELECT user_id, created_at AS at FROM applicants
   UNION ALL SELECT user_id, created_at FROM applications
