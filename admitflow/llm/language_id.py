@@ -8,8 +8,9 @@ next shorter context, down to equal odds. The statistics are frozen after
 training. The language that codes a text in the fewest bits is the prediction,
 and the score is its posterior probability under equal priors.
 
-For scoring, all trees are laid out as one table of code lengths by context,
-byte and language, so a text costs two table lookups a byte.
+The trees are kept as sorted arrays of what was seen, so a model is as large as its
+statistics, whatever the number of languages. Texts are scored in blocks: each
+distinct sequence of four bytes is looked up once a block.
 """
 
 from __future__ import annotations
@@ -23,30 +24,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEPTH = 3
-#: Bytes with an own symbol; the rarer ones share symbol 0.
-SYMBOLS = 128
 #: A context of full depth seen less often is left to its shorter one, so the tree's depth varies.
 LEAST_SEEN = 16
-#: Text scored at once, in bytes.
-BLOCK = 1 << 20
+#: Text counted or scored at once, in bytes.
+BLOCK = 1 << 22
 UNDETERMINED = "und"
 
 
 @dataclass
-class LanguageModel:
-    """Code lengths in bits, ``bits[context, symbol, language]``, and each context's row for the three bytes before."""
+class Order:
+    """Contexts of one length: code lengths of the bytes seen in them, and of the escape from them.
 
-    languages: list[str]
-    symbol: np.ndarray
+    Keys are sorted. Their lowest byte is the coded one (``seen`` only), then come the context and the language.
+    """
+
+    seen: np.ndarray
+    seen_bits: np.ndarray
     contexts: np.ndarray
-    bits: np.ndarray
+    escape_bits: np.ndarray
+
 
-    def lookup(self) -> np.ndarray:
-        """The row of the longest known context for any three symbols; -1 in ``contexts`` stands for any symbol."""
-        table = np.zeros((SYMBOLS,) * DEPTH, np.int32)
-        for row, key in enumerate(self.contexts):
-            table[tuple(slice(None) if k < 0 else k for k in key)] = row
-        return table.ravel()
+@dataclass
+class LanguageModel:
+    """The languages and their statistics, from the empty context to the longest."""
+
+    languages: list[str]
+    orders: list[Order]
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +75,7 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = 3000)
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros(256, np.int64), np.zeros((0, DEPTH), np.int64), np.zeros((0, SYMBOLS, 0), np.float32))
+        return LanguageModel([], [])
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, documents_per_language / sizes[lang]))])
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     grams = rows.where(drawn).select("text", "lang").mapInPandas(_count_grams, "lang string, gram long, n long")
@@ -83,54 +86,71 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = 3000)
 def _build(languages: list[str], counts: pd.DataFrame) -> LanguageModel:
     gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(float)
     code = counts["lang"].map({x: k for k, x in enumerate(languages)}).to_numpy(np.int64)
-    seen = np.bincount(gram & 255, n, 256)
-    symbol = np.zeros(256, np.int64)
-    common = np.argsort(-seen, kind="stable")[: SYMBOLS - 1]
-    symbol[common[seen[common] > 0]] = np.arange(1, (seen[common] > 0).sum() + 1)
-    before = np.stack([symbol[(gram >> shift) & 255] for shift in (24, 16, 8)], 1)
-    follows = symbol[gram & 255]
-    # Order by order from the empty context; each falls back on the bits of the one a byte shorter.
-    keys, tables = [np.full((1, DEPTH), -1)], []
-    bits = np.full((1, SYMBOLS, len(languages)), np.log2(SYMBOLS))
-    fallback = np.zeros(1, np.int64)
+    orders = []
     for order in range(DEPTH + 1):
-        packed = np.zeros(len(gram), np.int64)
-        for k in range(DEPTH - order, DEPTH):
-            packed = packed * SYMBOLS + before[:, k]
-        nodes, row = np.unique(packed, return_inverse=True)
+        width = 8 * (order + 1)
+        tail, used = gram & ((1 << width) - 1), np.ones(len(gram), bool)
         if order == DEPTH:
-            often = np.bincount(row, n) >= LEAST_SEEN
-            nodes, row = nodes[often], np.where(often, np.cumsum(often) - 1, -1)[row]
-        inside = row >= 0
-        table = np.zeros((len(nodes), SYMBOLS, len(languages)))
-        np.add.at(table, (row[inside], follows[inside], code[inside]), n[inside])
-        if order:
-            fallback = np.searchsorted(shorter, nodes % SYMBOLS ** (order - 1))
-            keys.append(np.stack([np.full(len(nodes), -1)] * (DEPTH - order) + [nodes // SYMBOLS**k % SYMBOLS for k in range(order - 1, -1, -1)], 1))
-        total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            known = -np.log2(table / (total + kinds))
-            escape = np.where(kinds > 0, -np.log2(kinds / (total + kinds)), 0)
-        bits = np.where(table > 0, known, escape + bits[fallback])
-        tables.append(bits.astype(np.float32))
-        shorter = nodes
-    return LanguageModel(languages, symbol, np.concatenate(keys), np.concatenate(tables))
-
-
-def code_lengths(model: LanguageModel, lookup: np.ndarray, texts: list[bytes]) -> np.ndarray:
+            _, row = np.unique(tail >> 8, return_inverse=True)
+            used = np.bincount(row, n, 1)[row] >= LEAST_SEEN
+        seen, row = np.unique((code << width | tail)[used], return_inverse=True)
+        times = np.bincount(row, n[used], len(seen))
+        contexts, row = np.unique(seen >> 8, return_inverse=True)
+        kinds = np.bincount(row, minlength=len(contexts))
+        total = np.bincount(row, times, len(contexts)) + kinds
+        orders.append(Order(seen, np.log2(total[row] / times), contexts, np.log2(total / kinds)))
+    return LanguageModel(languages, orders)
+
+
+def _find(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, NaN where it is not known."""
+    if not len(known):
+        return np.full(len(wanted), np.nan)
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[place] == wanted, values[place], np.nan)
+
+
+def _last_byte_bits(model: LanguageModel, language: int, grams: np.ndarray) -> np.ndarray:
+    """Code length of the last byte of each gram after the three before it."""
+    bits = np.full(len(grams), 8.0)
+    for order, level in enumerate(model.orders):
+        width = 8 * (order + 1)
+        key = language << width | grams & ((1 << width) - 1)
+        seen = _find(level.seen, level.seen_bits, key)
+        bits = np.where(np.isnan(seen), bits + np.nan_to_num(_find(level.contexts, level.escape_bits, key >> 8)), seen)
+    return bits
+
+
+def code_lengths(model: LanguageModel, texts: list[bytes]) -> np.ndarray:
     """Bits needed for each text in each language."""
-    total = np.zeros((len(texts), len(model.languages)))
-    flat = model.bits.reshape(-1, len(model.languages))
-    raw = model.symbol[np.frombuffer(b"".join(b"   " + t for t in texts), np.uint8)]
+    bits = np.zeros((len(texts), len(model.languages)))
+    raw = np.frombuffer(b"".join(b" " * DEPTH + t for t in texts), np.uint8)
     ends = np.cumsum([len(t) + DEPTH for t in texts])
-    owner_start = ends - [len(t) for t in texts]
+    starts = ends - [len(t) for t in texts]
     for low in range(DEPTH, len(raw), BLOCK):
         high = min(len(raw), low + BLOCK)
-        part = raw[low - DEPTH : high]
-        row = lookup[(part[:-3] * SYMBOLS + part[1:-2]) * SYMBOLS + part[2:-1]]
-        sums = np.concatenate([np.zeros((1, total.shape[1])), np.cumsum(flat[row * SYMBOLS + part[3:]], 0, dtype=np.float64)])
-        total += sums[np.clip(ends, low, high) - low] - sums[np.clip(owner_start, low, high) - low]
-    return total
+        part = raw[low - DEPTH : high].astype(np.uint32)
+        grams, row = np.unique((part[:-3] << 24) | (part[1:-2] << 16) | (part[2:-1] << 8) | part[3:], return_inverse=True)
+        first, last = np.clip(starts, low, high) - low, np.clip(ends, low, high) - low
+        for language in range(len(model.languages)):
+            upto = np.concatenate([[0.0], np.cumsum(_last_byte_bits(model, language, grams.astype(np.int64))[row])])
+            bits[:, language] += upto[last] - upto[first]
+    return bits
+
+
+def _blocks(texts: list[str | None], wanted: list[int]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The wanted texts in lower case, as many at a time as fill a block; a longer text comes alone."""
+    places, block, size = [], [], 0
+    for k in wanted:
+        text = texts[k].lower().encode("utf-8", "surrogatepass")
+        if block and size + len(text) > BLOCK:
+            yield places, block
+            places, block, size = [], [], 0
+        places.append(k)
+        block.append(text)
+        size += len(text)
+    if block:
+        yield places, block
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -138,20 +158,19 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     A text that is null or has no letter gives ``und`` with score 0, and so does
     every text if the model has no language. Equal code lengths go to the
-    language first in the alphabet.
+    language first in the alphabet. Texts of any length are scored whole, in blocks.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by the training sample
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        lookup, names = model.lookup(), np.array([*model.languages, UNDETERMINED], object)
+        names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
             texts = batch.tolist()
             known = [k for k, t in enumerate(texts) if t and model.languages and any(map(str.isalpha, t))]
-            for first in range(0, len(known), 256):
-                some = known[first : first + 256]
-                bits = code_lengths(model, lookup, [texts[k].lower().encode("utf-8", "surrogatepass") for k in some])
+            for some, block in _blocks(texts, known):
+                bits = code_lengths(model, block)
                 best[some] = bits.argmin(1)
                 score[some] = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
             yield pd.DataFrame({"lang_pred": names[best], "score": score})

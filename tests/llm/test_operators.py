@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from admitflow.functions.storage import ensure_checkpoint_dir
-from admitflow.llm import near_duplicates
+from admitflow.llm import language_id, near_duplicates
 from admitflow.llm.language_id import fit_language_model, identify_languages
 from admitflow.llm.near_duplicates import near_duplicate_groups
 from admitflow.llm.nearest import fit_partitions, nearest_neighbours
@@ -132,6 +132,46 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(docs, fit_language_model(train.where("false"))).where("lang_pred = 'und'").count() == docs.count()
 
 
+def plain_code_length(samples: dict[str, list[str]], lang: str, text: str) -> float:
+    """Bits for ``text``, from counts in dictionaries, byte by byte."""
+    follows, seen = {}, {}
+    for name, texts in samples.items():
+        for raw in (b"   " + t.lower().encode() for t in texts):
+            for at in range(3, len(raw)):
+                seen[raw[at - 3 : at]] = seen.get(raw[at - 3 : at], 0) + 1
+                for order in range(4):
+                    after = follows.setdefault((name, raw[at - order : at]), {})
+                    after[raw[at]] = after.get(raw[at], 0) + 1
+    bits, raw = 0.0, b"   " + text.lower().encode()
+    for at in range(3, len(raw)):
+        for order in (3, 2, 1, 0, None):
+            if order is None:
+                bits += 8
+                break
+            context = raw[at - order : at]
+            after = follows.get((lang, context), {})
+            if not after or order == 3 and seen[context] < language_id.LEAST_SEEN:
+                continue
+            total = sum(after.values()) + len(after)
+            if raw[at] in after:
+                bits -= np.log2(after[raw[at]] / total)
+                break
+            bits -= np.log2(len(after) / total)
+    return bits
+
+
+@pytest.mark.parametrize("block", [language_id.BLOCK, 100])
+def test_code_lengths_equal_a_plain_version(spark, monkeypatch, block):
+    """Every byte value counts by itself, in one block or in many."""
+    monkeypatch.setattr(language_id, "BLOCK", block)
+    samples = {"aa": [prose(200), "Ünï ½ λόγος " * 9], "bb": [prose(90), "жук и слон 日本語 " * 12], "cc": ["".join(map(chr, range(1, 1200)))]}
+    rows = [(k, t, lang) for k, (lang, t) in enumerate((x, t) for x, texts in samples.items() for t in texts)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["a", prose(60), "", "жук日本 λό ÿ\x00 Q", "".join(map(chr, range(300, 900)))]
+    found = language_id.code_lengths(model, [t.lower().encode() for t in texts])
+    assert np.allclose(found, [[plain_code_length(samples, lang, t) for lang in model.languages] for t in texts])
+
+
 def test_nearest_neighbours_reach_nine_tenths_and_break_ties_by_id(spark):
     ensure_checkpoint_dir(spark)
     points = np.random.default_rng(3).normal(size=(3000, 16)).astype(np.float32)
