@@ -16,7 +16,7 @@ from admitflow.functions.storage import ensure_checkpoint_dir
 from admitflow.llm import language_id, near_duplicates
 from admitflow.llm.language_id import fit_language_model, identify_languages
 from admitflow.llm.near_duplicates import near_duplicate_groups
-from admitflow.llm.nearest import fit_partitions, nearest_neighbours
+from admitflow.llm.nearest import file_under_parts, fit_partitions, nearest_neighbours, parts_to_search
 from admitflow.llm.packing import pack_documents
 from admitflow.llm.quality import clean_documents
 from admitflow.llm.secrets import FEATURES, redact_secrets, scan_secrets, train_forest
@@ -25,6 +25,7 @@ from admitflow.llm.token_ids import tokenizer_json
 from admitflow.llm.toxicity import CharacterModel, fit_toxicity_model, restored_word, score_toxicity
 from admitflow.llm.warc import derive_records, http_responses, read_warc, write_warc
 from admitflow.llm.word_bpe import WordBpe, encode_and_decode
+from tests.conftest import data_root
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdeilmnorstu", k=RANDOM.randint(2, 9))) for _ in range(400)]
@@ -190,6 +191,42 @@ def test_nearest_neighbours_reach_nine_tenths_and_break_ties_by_id(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def recall(vectors: np.ndarray, ids: np.ndarray, found) -> float:
+    """Share of the 20 truly nearest vectors among those found."""
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        score = vectors @ vectors[ids == query][0]
+        score[ids == query] = -np.inf
+        hits += len(set(ids[np.lexsort((ids, -score))[:20]]) & set(own.vec_id))
+    return hits / len(found)
+
+
+def test_recall_on_the_given_vectors(spark):
+    ensure_checkpoint_dir(spark)
+    table = spark.read.parquet(str(data_root() / "sf0.1" / "embeddings.parquet"))
+    rows = table.where("embedding IS NOT NULL").toPandas()
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0).toPandas()
+    assert found.query_id.nunique() == (rows.vec_id % 20 == 0).sum()
+    assert recall(np.stack(rows.embedding).astype(float), rows.vec_id.to_numpy(), found) >= 0.9
+
+
+def test_parts_grow_with_clustered_vectors(spark):
+    """Ten times the rows cost far less than a hundred times the comparisons, with recall kept."""
+    ensure_checkpoint_dir(spark)
+    draw, compared = np.random.default_rng(4), []
+    for clusters in (40, 400):
+        centres = draw.normal(size=(clusters, 16))
+        vectors = (np.repeat(centres, 60, 0) + 0.1 * draw.normal(size=(60 * clusters, 16))).astype(np.float32)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = spark.createDataFrame([(k, x.tolist(), k % 20 == 0) for k, x in enumerate(vectors)], "vec_id long, embedding array<float>, is_query boolean")
+        tree, filed, sizes = file_under_parts(table, parts=12, part_rows=400)
+        queries = parts_to_search(filed.where("is_query").selectExpr("vec_id AS query_id", "embedding"), tree, sizes, 20, 0.95)
+        compared.append(sum(sizes[p] for r in queries.collect() for p in r.parts))
+        found = nearest_neighbours(table, F.col("is_query"), parts=12, part_rows=400).toPandas()
+        assert sum(sizes.values()) == len(vectors) and recall(vectors.astype(float), np.arange(len(vectors)), found) >= 0.9
+    assert compared[1] < 40 * compared[0]
+
+
 def test_long_queries_look_into_the_same_parts():
     vectors = np.random.default_rng(3).normal(size=(600, 8))
     model = fit_partitions(vectors, 4)
