@@ -26,6 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORDS = "record_type string, record_id string, refers_to string, target_uri string, warc_date string, content_type string, block_digest string, content_length long, block string, payload_digest string"
+#: Records of a written file. A file is read whole, so files must stay small however long the archive is.
+FILE_RECORDS = 2000
+#: Bytes of blocks that are handed back to Spark at once.
+SLICE = 16 << 20
 _HIDDEN = {"script", "style", "noscript", "template", "svg"}
 _BREAKS = {"p", "div", "br", "li", "ul", "ol", "tr", "table", "section", "article", "nav", "header", "footer", "title", *(f"h{k}" for k in range(1, 7))}
 
@@ -105,13 +109,13 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as WARC 1.1 files below ``path``, which must not exist."""
+    """Write records as WARC 1.1 files of up to ``FILE_RECORDS`` records below ``path``, which must not exist."""
     header = lambda name, column: F.when(F.col(column) != "", F.concat(F.lit(f"{name}: "), F.regexp_replace(column, "[\r\n]+", " "), F.lit("\r\n"))).otherwise("")
     fields = {"WARC-Type": "record_type", "WARC-Record-ID": "record_id", "WARC-Refers-To": "refers_to", "WARC-Target-URI": "target_uri", "WARC-Date": "warc_date", "Content-Type": "content_type", "WARC-Block-Digest": "block_digest", "WARC-Payload-Digest": "payload_digest"}
     length = F.octet_length(F.col("block"))
     # The writer ends each row with a line feed, the last byte of the two line ends after a record.
     record = F.concat(F.lit("WARC/1.1\r\n"), *[header(*x) for x in fields.items()], F.lit("Content-Length: "), length.cast("string"), F.lit("\r\n\r\n"), "block", F.lit("\r\n\r"))
-    records.select(record.alias("value")).write.option("lineSep", "\n").text(path)
+    records.select(record.alias("value")).write.option("maxRecordsPerFile", FILE_RECORDS).option("lineSep", "\n").text(path)
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -148,7 +152,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                found = [(*(headers.get(k, "") for k in keys), len(block), _decoded(block, headers.get("warc-type", "")), headers.get("warc-payload-digest", "")) for headers, block in parse_warc(content)]
+                found, size = [], 0
+                for headers, block in parse_warc(content):
+                    found.append((*(headers.get(k, "") for k in keys), len(block), _decoded(block, headers.get("warc-type", "")), headers.get("warc-payload-digest", "")))
+                    size += len(block)
+                    if size >= SLICE:
+                        yield pd.DataFrame(found, columns=names)
+                        found, size = [], 0
                 yield pd.DataFrame(found, columns=names)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(rows, RECORDS)

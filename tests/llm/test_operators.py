@@ -333,6 +333,16 @@ def test_long_runs_of_spaced_letters_take_seconds_and_tasks_do_not_matter(spark)
     assert time.monotonic() - begin < 60
 
 
+def test_long_archives_are_written_as_many_small_files(spark):
+    """Files are read whole, so a partition of any length must not end up in one file."""
+    responses = spark.range(0, 3000, 1, 1).selectExpr("concat('<urn:', id, '>') record_id", "'u' target_uri", "'d' warc_date", "'h' http_headers", "concat('<p>', id) body")
+    path = f"{tempfile.mkdtemp()}/warc"
+    write_warc(derive_records(responses), path)
+    content = [r.content for r in spark.read.format("binaryFile").load(path).select("content").collect()]
+    assert sorted(c.count(b"WARC/1.1\r\n") for c in content) == [2000, 2000, 2000]
+    assert read_warc(spark, path).where("record_type = 'conversion'").selectExpr("count(DISTINCT block)").first()[0] == 3000
+
+
 def test_warc_derivatives_survive_a_round_trip(spark):
     page = "<title>T &amp; t</title><script>x</script><p>One <b>two\r\n\r\nWARC/1.1\r\n<a href='/z'>é</a>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX: y", page), ("<urn:uuid:2>", None, None, None, None), (None, "u", "d", "h", "b")]
