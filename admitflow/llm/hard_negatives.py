@@ -29,6 +29,8 @@ from admitflow.functions.storage import ensure_checkpoint_dir
 
 #: Vectors of a tree, and anchors that meet it at once.
 TREE, ANCHORS = 4096, 512
+#: With fewer trees than this, copies of a tree share its anchors, so that all cores have work.
+CELLS = 256
 #: Vectors too few to be worth a level of their own.
 FEW = 16
 #: Every whole number below this is exact as a double.
@@ -179,9 +181,13 @@ def hard_negatives(
         """Every block of anchors with every tree."""
         blocks = max(1, -(-anchors.count() // ANCHORS))
         block = F.pmod(F.xxhash64("anchor_id", F.lit("block")), F.lit(blocks)).alias("block")
+        shares = min(blocks, -(-CELLS // trees_needed))
+        cells = min(shares * trees_needed, 2000)
         gathered = anchors.groupBy(block).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))  # of limited size
-        pairs = gathered.select(F.explode(F.sequence(F.lit(0), F.lit(trees_needed - 1))).alias("tree"), "block", "anchors")
-        cells = pairs.join(trees, "tree").repartition(min(blocks * trees_needed, 10000), "tree", "block")
+        asking = gathered.select(F.explode(F.sequence(F.lit(0), F.lit(trees_needed - 1))).alias("tree"), (F.col("block") % shares).cast("int").alias("share"), "anchors")
+        copies = trees.select("tree", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "content")
+        # Spark can't foresee how many rows the explosions give, and would broadcast either side through the driver.
+        pairs = asking.repartition(cells, "tree", "share").join(copies.repartition(cells, "tree", "share").hint("merge"), ["tree", "share"])
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -191,7 +197,7 @@ def hard_negatives(
                     if found:
                         yield pd.DataFrame(found, columns=[x.split()[0] for x in schema.split(", ")])
 
-        return cells.select("content", "anchors").mapInPandas(run, schema)
+        return pairs.select("content", "anchors").mapInPandas(run, schema)
 
     def alike(tree: CoverTree, anchor: dict) -> Iterator[tuple]:
         allowed = (tree.labels == anchor["label"]) & (tree.ids != anchor["anchor_id"])
