@@ -58,6 +58,12 @@ class StreamSource:
     glob: str | None = None
     max_files_per_trigger: int | None = None
 
+    @classmethod
+    def table(cls, folder: str, name: str) -> StreamSource:
+        """The table ``{folder}/{name}.parquet``, be it one file or a folder of files."""
+        # Spark streams a single file only if a pattern names it.
+        return cls(f"{folder.rstrip('/')}/{name}.parque[t]")
+
     def read(self, spark: SparkSession, schema) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if self.glob:
@@ -197,8 +203,8 @@ def run_live_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = f"{output_root(spark, folder)}/live_funnel_counts"
     return live_funnel_counts(
         spark,
-        StreamSource(folder, "applications.parquet"),
-        StreamSource(folder, "step_submissions.parquet"),
+        StreamSource.table(folder, "applications"),
+        StreamSource.table(folder, "step_submissions"),
         applicants,
         steps,
         work,

@@ -121,7 +121,7 @@ def current_alerts(spark: SparkSession, work_folder: str) -> DataFrame:
 def run_stall_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the tables under ``folder`` and return the alerts they raise."""
     work = f"{output_root(spark, folder)}/stall_alerts"
-    sources = AlertSources(*[StreamSource(folder, f"{name}.parquet") for name in ("applications", "step_submissions", "status_changes")])
+    sources = AlertSources(*[StreamSource.table(folder, name) for name in ("applications", "step_submissions", "status_changes")])
     start_stall_alerts(spark, sources, AdmissionsTables.from_parquet(spark, folder), work, available_now=True).awaitTermination()
     return current_alerts(spark, work)
 

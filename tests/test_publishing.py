@@ -94,6 +94,16 @@ def _split_into_files(spark, df, folder, parts):
         chunk.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i:02d}")
 
 
+def test_a_table_streams_as_one_file_or_as_a_folder(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    applications = AdmissionsTables.from_parquet(spark, sf0001).applications
+    applications.repartition(3).write.parquet(f"{folder}/applications.parquet")
+    for k, source in enumerate((sf0001, folder)):
+        stream = StreamSource.table(source, "applications").read(spark, applications.schema)
+        stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_progress{k}").trigger(availableNow=True).start(f"{folder}/out{k}").awaitTermination()
+        assert spark.read.schema(applications.schema).parquet(f"{folder}/out{k}").count() == applications.count() > 0
+
+
 def test_live_counts_match_batch_after_restart(spark, sf0001):
     tables = AdmissionsTables.from_parquet(spark, sf0001)
     src = tempfile.mkdtemp(prefix="streams-", dir=tempfile.gettempdir())
