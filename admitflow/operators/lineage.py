@@ -156,6 +156,9 @@ def programme_cohorts(cohorts: DataFrame, programmes: DataFrame, config: ReportC
     """cohort_id, programme: the programme of highest priority of every cohort that has one and is no test product."""
     config = config or ReportConfig()
     named = cohorts.where(~is_test_name(F.col("cohort_name"), config.test_name_words)).select("cohort_id", "cohort_name")
+    # One programme per keyword, so that a name doesn't meet all that share one.
+    details = F.struct("programme", "priority", "stall_offset", "target", "capacity")
+    programmes = programmes.groupBy("keyword").agg(F.min_by(details, "priority").alias("first")).select("keyword", "first.*")
     return keyword_matches(named, programmes).groupBy("cohort_id").agg(F.min_by("programme", "priority").alias("programme"))
 
 

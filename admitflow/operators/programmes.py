@@ -19,7 +19,8 @@ def keyword_matches(named: DataFrame, programmes: DataFrame, name_col: str = "co
 
     Every distinct name is cut into its pieces of the keywords' lengths, and an
     equi-join finds the pieces that are keywords, so the work is the same whatever
-    the size of either table. Matches belong to the name itself: rows that share a
+    the size of either table. A name has hundreds of pieces, so only those that are
+    keywords are ever held in memory. Matches belong to the name itself: rows that share a
     name share its programmes. With ``how="left"`` rows without a match keep one
     row with NULL programme columns.
     """
@@ -35,6 +36,7 @@ def keyword_matches(named: DataFrame, programmes: DataFrame, name_col: str = "co
         .join(F.broadcast(lengths), F.col("__len") <= F.length(name_col))
         .withColumn("__start", F.explode(F.sequence(F.lit(1), F.length(name_col) - F.col("__len") + 1)))
         .select(name_col, F.substring(F.col(name_col), F.col("__start"), F.col("__len")).alias("keyword"))
+        .join(keywords.select("keyword").distinct(), "keyword", "left_semi")
         .distinct()
     )
     return named.join(pieces.join(keywords, "keyword"), name_col, how)
