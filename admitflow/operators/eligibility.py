@@ -167,25 +167,16 @@ def applicant_history(tables: AdmissionsTables, config: ReportConfig | None = No
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
     )
-    stats = per_cohort.groupBy("user_id").agg(
+    # One sorted list per cohort, so that no application is repeated for each of its programmes.
+    tags = keyword_matches(tables.cohorts.select("cohort_id", "cohort_name"), tables.programmes).groupBy("cohort_id").agg(
+        F.array_sort(F.collect_set("programme")).alias("programmes")
+    )
+    return per_cohort.join(tags, "cohort_id", "left").groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("applications"),
         F.count(F.lit(1)).alias("cohorts"),
         F.count_if(F.col("submitted")).alias("submitted_cohorts"),
         F.count_if(F.col("cancelled")).alias("cancelled_cohorts"),
         F.min("first_at").alias("first_applied_at"),
         F.max("last_at").alias("last_applied_at"),
-    )
-    tags = keyword_matches(tables.cohorts.select("cohort_id", "cohort_name"), tables.programmes).select(
-        "cohort_id", "programme"
-    )
-    programmes = (
-        per_cohort.select("user_id", "cohort_id")
-        .join(tags, "cohort_id")
-        .groupBy("user_id")
-        .agg(F.array_sort(F.collect_set("programme")).alias("programmes"))
-    )
-    return stats.join(programmes, "user_id", "left").select(
-        "user_id", "applications", "cohorts", "submitted_cohorts", "cancelled_cohorts",
-        "first_applied_at", "last_applied_at",
-        F.coalesce(F.col("programmes"), F.array().cast("array<string>")).alias("programmes"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("programmes")))).alias("programmes"),
     )

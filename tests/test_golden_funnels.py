@@ -8,7 +8,7 @@ import pytest
 
 from admitflow.functions.clock import ReportClock
 from admitflow.operators.cohorts import skipped_open_cohorts
-from admitflow.operators.eligibility import cohort_payment_mix, eligible_applications, repeat_applicants
+from admitflow.operators.eligibility import applicant_history, cohort_payment_mix, eligible_applications, repeat_applicants
 from admitflow.operators.funnel import cohort_close_report
 from admitflow.operators.steps import step_funnel
 from tests.golden import AS_OF, golden_tables
@@ -52,3 +52,17 @@ def test_funnels_at_the_close_of_each_window(tables):
         (1, date(2023, 10, 31), 4, 0, 0.0), (2, date(2024, 1, 20), 6, 2, 33.3), (3, date(2024, 1, 31), 1, 0, 0.0),
         (4, date(2024, 1, 31), 1, 0, 0.0), (5, date(2024, 1, 31), 0, 0, None),
     }
+
+
+def test_histories_are_gathered_in_one_step(tables):
+    """Every applicant has a row, so a join of two such tables would need twice the memory."""
+    found = applicant_history(tables)
+    assert rows(found) == {
+        (1, 3, 3, 2, 0, datetime(2023, 10, 2), datetime(2024, 1, 11), ("ai", "growth")),
+        (2, 4, 2, 1, 2, datetime(2023, 10, 2), datetime(2024, 1, 19, 1), ("ai",)),
+        (3, 2, 2, 1, 0, datetime(2023, 10, 4), datetime(2024, 1, 5), ("ai",)),
+        (4, 1, 1, 0, 0, datetime(2024, 1, 20, 0, 59, 59), datetime(2024, 1, 20, 0, 59, 59), ("ai",)),
+        (5, 1, 1, 0, 0, datetime(2024, 1, 20, 1), datetime(2024, 1, 20, 1), ("ai",)),
+        (6, 1, 1, 0, 0, datetime(2024, 1, 11), datetime(2024, 1, 11), ("backend",)),
+    }
+    assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate [user_id")
